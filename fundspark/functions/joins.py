@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +13,24 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the dimension is proven to hold at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for large inputs.
-    Beyond the bound the frame is returned unhinted and Spark plans a shuffle join
-    (which adaptive execution may still turn into a broadcast from runtime sizes).
+    The dimension is persisted first, so the size check also materializes it once and
+    every later use reads the cached rows instead of recomputing its plan. The check
+    counts at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
+    unhinted and Spark plans a shuffle join (adaptive execution may still turn it
+    into a broadcast from runtime sizes).
     """
+    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 
 
+def materialized(dim: DataFrame) -> DataFrame:
+    """Persist a small derived table that several branches of a plan reuse."""
+    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    dim.count()
+    return dim
+
+
 def literal_broadcast(dim: DataFrame) -> DataFrame:
     """Broadcast for a dimension built from a fixed literal list (its size is the list's)."""
     return F.broadcast(dim)

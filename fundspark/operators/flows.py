@@ -67,8 +67,11 @@ def monthly_manager_flows(history: DataFrame, currency: str = "PESOS") -> DataFr
                   F.max_by("net_assets", "as_of").alias("net_assets")))
     series = (h.groupBy("manager_id", "month")
               .agg(F.countDistinct(F.struct("fund_id", "series")).alias("series")))
-    return month.join(series, ["manager_id", "month"], "left").select(
-        "manager_id", "month", "flow", "net_assets", "series")
+    # Null-safe on the manager: a null manager is a group of its own.
+    on = (month["manager_id"].eqNullSafe(series["manager_id"])
+          & (month["month"] == series["month"]))
+    return month.join(series, on, "left").select(
+        month["manager_id"], month["month"], "flow", "net_assets", "series")
 
 
 def term_lookup(history: DataFrame, terms=HOUSING_TERMS) -> DataFrame:

@@ -149,11 +149,10 @@ def peer_detail(returns: DataFrame, universe: DataFrame) -> DataFrame:
 
     ``relative = bench_growth / period_growth``; the rank orders it ascending within
     (report, category, period), so 1 is the best peer return; ties share the lowest
-    rank and a null relative gets no rank.
+    rank and a null relative gets no rank. ``universe`` is expected size-checked.
     """
     r = returns.where(F.col("period") != "0M")
-    u = broadcast_if_small(universe)
-    d = r.join(u, ["fund_id", "series"])
+    d = r.join(universe, ["fund_id", "series"])
     bench = r.select(F.col("fund_id").alias("bench_fund_id"),
                      F.col("series").alias("bench_series"), "report_date", "period",
                      F.col("period_growth").alias("bench_growth"),

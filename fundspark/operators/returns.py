@@ -24,8 +24,13 @@ SERIES = ["fund_id", "series"]
 NO_CURRENCY = "MONEDA NO DEF."
 DEFAULT_START = "2019-01-01"
 
-# Restated rows of one day are ordered by these values to make the order deterministic.
-DAY_TIEBREAK = ["nav", "net_assets", "units", "units_in", "units_out"]
+# Restated rows of one day are ordered by every value column, so the order (and so each
+# lag and running product) never depends on how the input was split or sorted.
+DAY_TIEBREAK = ["nav", "net_assets", "units", "units_in", "units_out", "total_assets",
+                "invested_in_funds", "holders", "inst_holders", "fee_fixed", "fee_variable",
+                "expenses_subject", "expenses_exempt", "commission_in", "commission_out",
+                "adj_factor", "dist_factor", "currency", "manager_id", "has_institutional",
+                "pension"]
 
 
 def series_window() -> Window:

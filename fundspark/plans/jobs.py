@@ -66,8 +66,15 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return CAT.category_snapshots(TB.read_table(spark, folder, TB.CATEGORY_DOCS))
 
 
+_LATEST: dict[tuple[str, str], dt.date | None] = {}
+
+
 def _latest_day(spark: SparkSession, folder: str) -> dt.date | None:
-    return clean_rows(spark, folder).agg(F.max("as_of")).first()[0]
+    """Latest statement day of the folder's raw lines (computed once per session)."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _LATEST:
+        _LATEST[key] = clean_rows(spark, folder).agg(F.max("as_of")).first()[0]
+    return _LATEST[key]
 
 
 def _today(spark: SparkSession, folder: str, today) -> dt.date:

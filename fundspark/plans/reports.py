@@ -39,8 +39,12 @@ class PeerReport:
 
 def peer_panel(history: DataFrame, fx: DataFrame, universe: DataFrame,
                start: str = R.DEFAULT_START) -> DataFrame:
-    """Peso panel of the peer and benchmark series only."""
-    keys = broadcast_if_small(P.universe_keys(universe))
+    """Peso panel of the peer and benchmark series only.
+
+    ``universe`` must already be size-checked (see ``broadcast_if_small``); its key
+    set has at most twice its rows, so it is broadcast on the same proof.
+    """
+    keys = F.broadcast(P.universe_keys(universe))
     rows = R.analysis_universe(history, start).join(keys, ["fund_id", "series"], "left_semi")
     return R.peso_panel(rows, fx)
 
@@ -51,6 +55,7 @@ def peer_report(history: DataFrame, fx: DataFrame, universe: DataFrame,
     """Monthly peer comparison for one or many report input dates."""
     spark = history.sparkSession
     anchors = C.report_anchors(spark, input_dates)
+    universe = broadcast_if_small(universe)
     panel = peer_panel(history, fx, universe, start)
     returns = R.period_returns(panel, anchors)
     detail = P.peer_detail(returns, universe)

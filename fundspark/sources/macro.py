@@ -65,15 +65,15 @@ def macro_table(observations: DataFrame, catalog: DataFrame, last_date: str | No
     latest observed day). With ``fill`` a missing value takes the latest earlier value
     of its series without limit; days before a series starts stay null.
     """
-    spark = observations.sparkSession
     named = _named_observations(observations, catalog)
-    bounds = named.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        schema = "as_of date, " + ", ".join(f"{c} double" for c in MACRO_COLUMNS)
-        return spark.createDataFrame([], schema)
-    lo = bounds["lo"]
-    hi = dt.date.fromisoformat(last_date) if last_date else bounds["hi"]
-    days = calendar_days(spark, lo, hi)
+    # The day axis is generated inside the plan from the observed bounds: one row per
+    # calendar day, so the explode is bounded by the calendar span.
+    bounds = named.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi"))
+    hi = F.lit(last_date).cast("date") if last_date else F.col("hi")
+    days = bounds.select(F.explode(F.sequence(F.col("lo"), F.greatest(F.col("lo"), hi)))
+                         .alias("as_of"))
+    if last_date:
+        days = days.where(F.col("as_of") <= F.lit(last_date).cast("date"))
     wide = (named.where(F.col("value").isNotNull())
             .groupBy("as_of").pivot("column", MACRO_COLUMNS).agg(F.max("value")))
     table = days.join(wide, "as_of", "left")
