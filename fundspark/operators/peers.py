@@ -8,7 +8,7 @@ work on small data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions import exprs as X
@@ -152,18 +152,32 @@ def peer_detail(returns: DataFrame, universe: DataFrame) -> DataFrame:
     rank and a null relative gets no rank. ``universe`` is expected size-checked.
     """
     r = returns.where(F.col("period") != "0M")
-    d = r.join(universe, ["fund_id", "series"])
-    bench = r.select(F.col("fund_id").alias("bench_fund_id"),
-                     F.col("series").alias("bench_series"), "report_date", "period",
-                     F.col("period_growth").alias("bench_growth"),
-                     F.col("anchor_index").alias("bench_index"))
-    d = d.join(bench, ["bench_fund_id", "bench_series", "report_date", "period"], "left")
-    d = d.withColumn("relative", X.float_div("bench_growth", "period_growth"))
+    # Each category's rows carry a role: its peers, plus its benchmark series once. The
+    # returns are read a single time; the benchmark's growth reaches its peers through
+    # the (report, category, period) window instead of a self-join.
+    peers = universe.select("category", "category_id", "fund_id", "series", "bench_fund_id",
+                            "bench_series", F.lit(True).alias("is_peer"))
+    benches = universe.select("category", "category_id",
+                              F.col("bench_fund_id").alias("fund_id"),
+                              F.col("bench_series").alias("series"), "bench_fund_id",
+                              "bench_series", F.lit(False).alias("is_peer")).distinct()
+    d = r.join(broadcast_if_small(peers.unionByName(benches)), ["fund_id", "series"])
     group = Window.partitionBy("report_date", "category", "period")
-    ranked = F.rank().over(group.orderBy(F.col("relative").asc_nulls_last()))
+
+    def bench_value(c: str) -> Column:
+        return F.max(F.when(~F.col("is_peer"), F.col(c))).over(group)
+
+    d = (d.withColumn("bench_growth", bench_value("period_growth"))
+         .withColumn("bench_index", bench_value("anchor_index")))
+    d = d.withColumn("relative", X.float_div("bench_growth", "period_growth"))
+    # Peers sort ahead of the benchmark row, so it never shifts a peer's rank.
+    ranked = F.rank().over(group.orderBy(F.col("is_peer").desc(),
+                                         F.col("relative").asc_nulls_last()))
     d = d.withColumn("rank", F.when(F.col("relative").isNotNull(), ranked).cast("int"))
-    d = d.withColumn("peer_count", F.count(F.lit(1)).over(group))
-    return d.withColumn("peer_mean", F.avg("period_growth").over(group))
+    d = d.withColumn("peer_count", F.count(F.when(F.col("is_peer"), 1)).over(group))
+    d = d.withColumn("peer_mean",
+                     F.avg(F.when(F.col("is_peer"), F.col("period_growth"))).over(group))
+    return d.where("is_peer").drop("is_peer")
 
 
 def peer_stats(detail: DataFrame) -> DataFrame:

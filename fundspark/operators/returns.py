@@ -110,16 +110,23 @@ def period_returns(panel: DataFrame, anchors: DataFrame) -> DataFrame:
     null when the series has no row on the report date.
     """
     days = day_index(panel)
-    # Anchors are a literal list: 8 rows per report month.
-    a = F.broadcast(anchors)
-    at_anchor = (days.join(a, days["as_of"] == a["anchor"])
-                 .select(*SERIES, "period", "anchor", "report_date",
-                         F.col("index").alias("anchor_index")))
-    reports = F.broadcast(anchors.select("report_date").distinct())
-    at_report = (days.join(reports, days["as_of"] == reports["report_date"])
-                 .select(*SERIES, "report_date", F.col("index").alias("report_index")))
-    out = at_anchor.join(at_report, [*SERIES, "report_date"], "left")
-    return out.withColumn("period_growth", X.float_div("report_index", "anchor_index"))
+    # Every (report, period) asks for two days: its anchor and its report date. The
+    # table is a literal list (16 rows per report month), so it is broadcast, and one
+    # pass over the day index finds both ends. The grouping keys start with
+    # (fund_id, series), the panel's partitioning, so the aggregate adds no shuffle.
+    keys = ["period", "anchor", "report_date"]
+    points = F.broadcast(
+        anchors.select(*keys, F.col("anchor").alias("day"), F.lit(True).alias("is_anchor"))
+        .unionByName(anchors.select(*keys, F.col("report_date").alias("day"),
+                                    F.lit(False).alias("is_anchor"))))
+    hits = days.join(points, days["as_of"] == points["day"])
+    out = (hits.groupBy(*SERIES, *keys)
+           .agg(F.bool_or("is_anchor").alias("has_anchor"),
+                F.max(F.when(F.col("is_anchor"), F.col("index"))).alias("anchor_index"),
+                F.max(F.when(~F.col("is_anchor"), F.col("index"))).alias("report_index"))
+           .where("has_anchor"))
+    return out.select(*SERIES, *keys, "anchor_index", "report_index",
+                      X.float_div("report_index", "anchor_index").alias("period_growth"))
 
 
 def latest_day(panel: DataFrame) -> dt.date | None:

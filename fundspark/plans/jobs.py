@@ -137,9 +137,11 @@ def history_scan(spark: SparkSession, folder: str, from_date: str | None = None,
 def history_merge_single(spark: SparkSession, folder: str,
                          start: str = DEFAULT_MISSING_START, end: str | None = None) -> DataFrame:
     store = f"{work_folder(spark, 'single-history')}/statements"
-    return H.history_merge_single(spark, raw_lines(spark, folder),
-                                  TB.read_table(spark, folder, TB.LANDED_FILES), store,
-                                  start, end)
+    merged = H.history_merge_single(spark, raw_lines(spark, folder),
+                                    TB.read_table(spark, folder, TB.LANDED_FILES), store,
+                                    start, end)
+    return merged.select("fund_id", "series", "as_of", "manager_id", "currency", "nav",
+                         "units", "net_assets", "series_key")
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
