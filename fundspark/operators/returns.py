@@ -129,8 +129,9 @@ def period_returns(panel: DataFrame, anchors: DataFrame) -> DataFrame:
                       X.float_div("report_index", "anchor_index").alias("period_growth"))
 
 
-def latest_day(panel: DataFrame) -> dt.date | None:
-    return panel.agg(F.max("as_of")).first()[0]
+def latest_day(rows: DataFrame) -> dt.date | None:
+    """Latest ``as_of`` of a table (one scalar; the maximum combines map-side)."""
+    return rows.agg(F.max("as_of")).first()[0]
 
 
 def return_to_latest(panel: DataFrame, latest: dt.date) -> DataFrame:

@@ -304,14 +304,22 @@ def foreign_currency_return(spark: SparkSession, folder: str,
                                      macro(spark, folder))
 
 
+def _panel_latest(spark: SparkSession, folder: str, start: str = R.DEFAULT_START):
+    """Latest day of the peso panel, read from the filtered statement rows.
+
+    The panel keeps every day of those rows (its rate join is a left join), so the
+    scan and a map-side maximum give the answer without building the panel.
+    """
+    return R.latest_day(R.analysis_universe(clean_rows(spark, folder), start))
+
+
 def latest_cross_section(spark: SparkSession, folder: str) -> DataFrame:
-    p = panel(spark, folder)
-    return R.latest_cross_section(p, R.latest_day(p))
+    return R.latest_cross_section(panel(spark, folder), _panel_latest(spark, folder))
 
 
 def return_to_latest(spark: SparkSession, folder: str) -> DataFrame:
-    p = panel(spark, folder)
-    return R.return_to_latest(p, R.latest_day(p)).select("fund_id", "series", "as_of", "ret")
+    return (R.return_to_latest(panel(spark, folder), _panel_latest(spark, folder))
+            .select("fund_id", "series", "as_of", "ret"))
 
 
 def matrix_anchors(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +327,7 @@ def matrix_anchors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _anchored(spark: SparkSession, folder: str) -> DataFrame:
-    p = panel(spark, folder)
-    return R.anchor_returns(R.return_to_latest(p, R.latest_day(p)),
+    return R.anchor_returns(R.return_to_latest(panel(spark, folder), _panel_latest(spark, folder)),
                             C.matrix_anchors(spark, _latest_day(spark, folder)))
 
 
@@ -329,7 +336,9 @@ def cross_section_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_table(spark: SparkSession, folder: str) -> DataFrame:
-    return R.return_table(_anchored(spark, folder))
+    # The anchored returns (eight rows per series at most) feed both the statistics
+    # and the rows they are joined to; a checkpoint builds the panel once for both.
+    return R.return_table(_anchored(spark, folder).checkpoint())
 
 
 def return_matrix(spark: SparkSession, folder: str, value: str = "index") -> DataFrame:

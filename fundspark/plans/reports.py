@@ -155,11 +155,11 @@ def return_table(history: DataFrame, fx: DataFrame, latest_statement_day: dt.dat
                  start: str = R.DEFAULT_START) -> DataFrame:
     """Return to the latest day at each matrix anchor, with cross-sectional statistics."""
     spark = history.sparkSession
-    panel = R.peso_panel(R.analysis_universe(history, start), fx)
-    latest = R.latest_day(panel)
-    anchored = R.anchor_returns(R.return_to_latest(panel, latest),
+    rows = R.analysis_universe(history, start)
+    latest = R.latest_day(rows)  # the panel keeps every day of its rows
+    anchored = R.anchor_returns(R.return_to_latest(R.peso_panel(rows, fx), latest),
                                 C.matrix_anchors(spark, latest_statement_day))
-    return R.return_table(anchored)
+    return R.return_table(anchored.checkpoint())
 
 
 def months_between(first: str, last: str) -> list[dt.date]:
