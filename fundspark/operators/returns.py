@@ -1,10 +1,11 @@
 """Peso panel, return index, period returns and the return-to-latest table.
 
 All per-series work runs on one window specification, partitioned by
-(fund_id, series) and ordered by day. The history is already hash-partitioned on
-those keys (see ``history_rows``), and the FX rates are broadcast (they hold at
-most two rows per calendar day), so a whole panel costs one shuffle; every chained
-window reuses its partitioning and sort.
+(fund_id, series) and ordered by day. The FX rates are broadcast (they hold at
+most two rows per calendar day), so after the deduplication a whole panel costs
+one shuffle by series; every chained window reuses its partitioning and sort. A
+series holds at most one row per day plus restatements, so no window partition
+grows with the number of funds or the share of one manager.
 
 A key (fund, series, day) may carry several restated rows. They are ordered by
 value columns so that results do not depend on input order, and lookups of "the

@@ -5,9 +5,9 @@ ones that write take their output folders as arguments.
 
 Peer report plan: the retail universe (a few thousand series) is broadcast and
 semi-joined into the history before any window, so only peer and benchmark series
-are shuffled; the FX rates are broadcast; the peso panel then costs one shuffle on
-(fund, series); after the anchor join only about eight rows per series and report
-remain, and the peer windows run on those.
+are shuffled; the FX rates are broadcast; after the deduplication the peso panel
+costs one shuffle on (fund, series); after the anchor join only about eight rows
+per series and report remain, and the peer windows run on those.
 """
 
 from __future__ import annotations

@@ -121,11 +121,12 @@ def statement_rejects(raw: DataFrame) -> DataFrame:
 def history_rows(clean: DataFrame) -> DataFrame:
     """Statement rows with exact repeats kept once.
 
-    The rows are hash-partitioned by series first: the deduplication then needs no
-    shuffle of its own, and every later window over a series reuses the same
-    partitioning, so a series panel costs one exchange in total.
+    The deduplication combines map-side before its shuffle, so however many copies
+    of one line land (a re-downloaded file, a repeated range), each input split
+    sends a single copy; no task receives a hot group of repeats. The windows over
+    a series then shuffle the deduplicated rows once more, by (fund_id, series).
     """
-    return clean.repartition(*SERIES_KEYS).distinct()
+    return clean.distinct()
 
 
 def landing_file_screen(landed: DataFrame) -> DataFrame:

@@ -14,14 +14,22 @@ def exchanges(text: str) -> int:
     return text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning")
 
 
-def test_series_panel_costs_one_shuffle(spark, sf_small):
+def test_series_panel_dedups_map_side_then_shuffles_by_series_once(spark, sf_small):
     import datetime as dt
     from fundspark.operators import returns as R
     fx = spark.createDataFrame([(dt.date(2025, 1, 2), "PROM", 900.0)],
                                "as_of date, currency string, fx double")
     p = plan(R.peso_panel(R.analysis_universe(J.history(spark, sf_small)), fx))
     assert "BroadcastHashJoin" in p
-    assert exchanges(p) == 1
+    lines = [line.strip(" :+-") for line in p.splitlines()]
+    shuffles = [i for i, line in enumerate(lines) if line.startswith("Exchange hashpartitioning")]
+    # Two shuffles: the deduplication, then one by series that every window shares.
+    assert len(shuffles) == 2 and exchanges(p) == 2
+    assert sum("Exchange hashpartitioning(fund_id" in line for line in lines) == 1
+    # Repeated lines are combined before the deduplication's shuffle, not after it.
+    dedup = max(shuffles)
+    assert lines[dedup + 1].startswith("HashAggregate")
+    assert p.count("Window [") >= 3
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p
 
 
