@@ -56,22 +56,27 @@ def monthly_manager_flows(history: DataFrame, currency: str = "PESOS") -> DataFr
     """Monthly net flow, month-end net assets and series count per manager.
 
     The month's net assets are the sum over the manager's series on its latest day
-    within the month.
+    within the month. One chain of aggregations reads the history once: series-day,
+    then series-month (each series' last day of the month and its assets that day),
+    then the series sharing a last day, then the manager-month. A series holds
+    assets on the manager's latest day exactly when that day is its own last day.
+    Every step combines map-side, so a manager holding many rows is no hot task.
     """
     h = (history.where(F.col("currency") == currency)
          .withColumn("month", F.trunc("as_of", "month")))
-    day = (h.groupBy("manager_id", "month", "as_of")
-           .agg(F.sum(net_flow()).alias("flow"), F.sum("net_assets").alias("net_assets")))
-    month = (day.groupBy("manager_id", "month")
-             .agg(F.sum("flow").alias("flow"),
-                  F.max_by("net_assets", "as_of").alias("net_assets")))
-    series = (h.groupBy("manager_id", "month")
-              .agg(F.countDistinct(F.struct("fund_id", "series")).alias("series")))
-    # Null-safe on the manager: a null manager is a group of its own.
-    on = (month["manager_id"].eqNullSafe(series["manager_id"])
-          & (month["month"] == series["month"]))
-    return month.join(series, on, "left").select(
-        month["manager_id"], month["month"], "flow", "net_assets", "series")
+    series_day = (h.groupBy("manager_id", "month", "fund_id", "series", "as_of")
+                  .agg(F.sum(net_flow()).alias("flow"), F.sum("net_assets").alias("net_assets")))
+    series_month = (series_day.groupBy("manager_id", "month", "fund_id", "series")
+                    .agg(F.sum("flow").alias("flow"), F.max("as_of").alias("last_day"),
+                         F.max_by("net_assets", "as_of").alias("last_assets")))
+    by_last_day = (series_month.groupBy("manager_id", "month", "last_day")
+                   .agg(F.sum("flow").alias("flow"), F.sum("last_assets").alias("net_assets"),
+                        F.count(F.lit(1)).alias("series")))
+    return (by_last_day.groupBy("manager_id", "month")
+            .agg(F.sum("flow").alias("flow"),
+                 F.max_by("net_assets", "last_day").alias("net_assets"),
+                 F.sum("series").alias("series"))
+            .select("manager_id", "month", "flow", "net_assets", "series"))
 
 
 def term_lookup(history: DataFrame, terms=HOUSING_TERMS) -> DataFrame:
