@@ -107,7 +107,7 @@ def category_override_apply(mapping: DataFrame, latest: DataFrame,
     wanted = (retail.join(defaults.select("category"), "category", "left_semi")
               .unionByName(retail.join(F.broadcast(targets.select(
                   F.col("target_id").alias("category_id"))), "category_id", "left_semi")))
-    t = F.broadcast(targets)  # one row per requested fund
+    t = broadcast_if_small(targets)  # one row per requested fund
     moved = wanted.join(t, "fund_id", "left").select(
         F.coalesce("target", "category").alias("category"),
         F.coalesce("target_id", "category_id").alias("category_id"), "fund_id", "series")

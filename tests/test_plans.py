@@ -59,3 +59,24 @@ def test_total_return_pushes_day_bounds(spark, sf_small):
 def test_aggregations_combine_map_side(spark, sf_small, job):
     p = plan(getattr(J, job)(spark, sf_small))
     assert "HashAggregate" in p
+
+
+def statement_scans(df) -> int:
+    return sum("FileScan parquet" in line and "statement_rows" in line
+               for line in plan(df).splitlines())
+
+
+def test_peer_report_reads_the_statements_once(spark, sf_small):
+    # Period returns and benchmark growth come from one pass over the panel: no self-join
+    # of the returns, so the statements are scanned a single time for detail and summary.
+    h = J.history(spark, sf_small)
+    rep = RP.peer_report(h, J.fx(spark, sf_small), J.universe(spark, sf_small),
+                         J._input_dates(spark, sf_small, None))
+    assert statement_scans(rep.detail) == 1
+    assert statement_scans(rep.summary) == 1
+
+
+@pytest.mark.parametrize("job", ["return_index", "return_matrix", "monthly_manager_flows",
+                                 "series_cost_ratios", "fund_ledger", "profit_clp"])
+def test_whole_history_jobs_read_the_statements_once(spark, sf_small, job):
+    assert statement_scans(getattr(J, job)(spark, sf_small)) == 1
