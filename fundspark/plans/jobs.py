@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundspark import tables as TB
 from fundspark.functions import exprs as X
 from fundspark.operators import calendars as C
+from fundspark.operators import directory as D
 from fundspark.operators import flows as FL
 from fundspark.operators import ledger as L
 from fundspark.operators import peers as P
@@ -225,6 +226,10 @@ def fund_registry_scan(spark: SparkSession, folder: str) -> DataFrame:
     return REG.fund_registry_scan(TB.read_table(spark, folder, TB.FUND_REGISTRY_LINES))
 
 
+def fund_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return D.fund_directory(fund_registry_scan(spark, folder), history(spark, folder))
+
+
 def category_feed_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return CAT.category_feed_flatten(TB.read_table(spark, folder, TB.CATEGORY_DOCS))
 

@@ -49,6 +49,7 @@ SQL_FILES = {
     "expense_cap_breaches": ("fundspark.operators", "expense_cap_breaches"),
     "dividend_decomposition": ("fundspark.operators", "dividend_decomposition"),
     "implied_flow": ("fundspark.operators", "implied_flow"),
+    "fund_directory": ("fundspark.operators", "fund_directory"),
     "peer_universe": ("fundspark.operators", "peer_universe"),
     "override_violations": ("fundspark.operators", "override_violations"),
     "category_name_lookup": ("fundspark.operators", "category_name_lookup"),
@@ -64,8 +65,8 @@ HISTORY_SQL = "SELECT DISTINCT * FROM ({clean}) c"
 DAY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ["as_of", *DAY_TIEBREAK])
 
 FRAGMENTS = {"clean", "series_ledger_full", "fund_ledger_full"}
-PLACEHOLDERS = ["day_order", "history", "clean", "macro_table", "category_feed_flatten", "latest_snapshot",
-                "series_ledger_full", "fund_ledger_full"]
+PLACEHOLDERS = ["day_order", "history", "clean", "macro_table", "category_feed_flatten",
+                "latest_snapshot", "series_ledger_full", "fund_ledger_full", "fund_registry_scan"]
 
 
 def _raw(name: str) -> str:
