@@ -22,7 +22,7 @@ from fundspark.operators import ledger as L
 from fundspark.operators import peers as P
 from fundspark.operators import returns as R
 from fundspark.plans import reports as RP
-from fundspark.session import work_folder
+from fundspark.session import cut_lineage, work_folder
 from fundspark.sources import categories as CAT
 from fundspark.sources import history as H
 from fundspark.sources import macro as M
@@ -343,7 +343,7 @@ def cross_section_stats(spark: SparkSession, folder: str) -> DataFrame:
 def return_table(spark: SparkSession, folder: str) -> DataFrame:
     # The anchored returns (eight rows per series at most) feed both the statistics
     # and the rows they are joined to; a checkpoint builds the panel once for both.
-    return R.return_table(_anchored(spark, folder).checkpoint())
+    return R.return_table(cut_lineage(_anchored(spark, folder)))
 
 
 def return_matrix(spark: SparkSession, folder: str, value: str = "index") -> DataFrame:

@@ -23,6 +23,7 @@ from fundspark.operators import calendars as C
 from fundspark.operators import ledger as L
 from fundspark.operators import peers as P
 from fundspark.operators import returns as R
+from fundspark.session import cut_lineage
 
 SUMMARY_COLUMNS = ["category", "period", "report_date", "peer_count", "peer_mean",
                    "bench_fund_id", "bench_growth", "bench_rank", "delta"]
@@ -95,7 +96,7 @@ def fund_cost_report(history: DataFrame, out: str, funds=L.HOUSE_FUNDS,
     The series ledger is checkpointed once to the shared checkpoint folder, so the
     history is read a single time for all four outputs.
     """
-    full = L.series_ledger_full(history, funds).checkpoint(eager=True)
+    full = cut_lineage(L.series_ledger_full(history, funds))
     fund = L.fund_ledger(full)
     series_ratios = L.cost_ratios(full, ["fund_id", "series", "as_of"], cap_date)
     fund_ratios = L.cost_ratios(fund, ["fund_id", "as_of"], cap_date)
@@ -159,7 +160,7 @@ def return_table(history: DataFrame, fx: DataFrame, latest_statement_day: dt.dat
     latest = R.latest_day(rows)  # the panel keeps every day of its rows
     anchored = R.anchor_returns(R.return_to_latest(R.peso_panel(rows, fx), latest),
                                 C.matrix_anchors(spark, latest_statement_day))
-    return R.return_table(anchored.checkpoint())
+    return R.return_table(cut_lineage(anchored))
 
 
 def months_between(first: str, last: str) -> list[dt.date]:

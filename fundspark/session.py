@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "fundspark", master: str | None = None,
@@ -46,6 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and drop its lineage.
+
+    The folder is resolved first (see ``checkpoint_root``), so a session without a
+    checkpoint directory fails clearly on a cluster instead of at the checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job's outputs."""
     checkpoint_root(spark)
