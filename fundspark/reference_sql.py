@@ -50,6 +50,18 @@ SQL_FILES = {
     "dividend_decomposition": ("fundspark.operators", "dividend_decomposition"),
     "implied_flow": ("fundspark.operators", "implied_flow"),
     "fund_directory": ("fundspark.operators", "fund_directory"),
+    "panel_full": ("fundspark.operators", "panel_full"),
+    "peso_panel": ("fundspark.operators", "peso_panel"),
+    "period_index": ("fundspark.operators", "period_index"),
+    "period_returns": ("fundspark.operators", "period_returns"),
+    "peer_detail_full": ("fundspark.operators", "peer_detail_full"),
+    "peer_summary": ("fundspark.operators", "peer_summary"),
+    "peer_report_detail": ("fundspark.operators", "peer_report_detail"),
+    "benchmark_relative": ("fundspark.operators", "benchmark_relative"),
+    "peer_rank": ("fundspark.operators", "peer_rank"),
+    "peer_stats": ("fundspark.operators", "peer_stats"),
+    "peer_report": ("fundspark.operators", "peer_report"),
+    "return_index": ("fundspark.operators", "return_index"),
     "peer_universe": ("fundspark.operators", "peer_universe"),
     "override_violations": ("fundspark.operators", "override_violations"),
     "category_name_lookup": ("fundspark.operators", "category_name_lookup"),
@@ -64,9 +76,12 @@ HISTORY_SQL = "SELECT DISTINCT * FROM ({clean}) c"
 # Window order of a series: day, then every value column, nulls first as in Spark.
 DAY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ["as_of", *DAY_TIEBREAK])
 
-FRAGMENTS = {"clean", "series_ledger_full", "fund_ledger_full"}
+FRAGMENTS = {"clean", "series_ledger_full", "fund_ledger_full", "panel_full", "period_index",
+             "peer_detail_full", "peer_summary"}
 PLACEHOLDERS = ["day_order", "history", "clean", "macro_table", "category_feed_flatten",
-                "latest_snapshot", "series_ledger_full", "fund_ledger_full", "fund_registry_scan"]
+                "latest_snapshot", "series_ledger_full", "fund_ledger_full", "fund_registry_scan",
+                "panel_full", "period_index", "peer_detail_full", "peer_summary",
+                "report_anchors", "peer_universe"]
 
 
 def _raw(name: str) -> str:
