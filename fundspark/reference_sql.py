@@ -61,6 +61,21 @@ SQL_FILES = {
     "peer_rank": ("fundspark.operators", "peer_rank"),
     "peer_stats": ("fundspark.operators", "peer_stats"),
     "peer_report": ("fundspark.operators", "peer_report"),
+    "latest_returns_full": ("fundspark.operators", "latest_returns_full"),
+    "return_to_latest": ("fundspark.operators", "return_to_latest"),
+    "latest_cross_section": ("fundspark.operators", "latest_cross_section"),
+    "anchored_returns": ("fundspark.operators", "anchored_returns"),
+    "cross_section_stats": ("fundspark.operators", "cross_section_stats"),
+    "return_table": ("fundspark.operators", "return_table"),
+    "profit_clp": ("fundspark.operators", "profit_clp"),
+    "foreign_currency_return": ("fundspark.operators", "foreign_currency_return"),
+    "total_return": ("fundspark.operators", "total_return"),
+    "retirement_bound": ("fundspark.plans", "retirement_bound"),
+    "retirement_extract": ("fundspark.plans", "retirement_extract"),
+    "uf_extract": ("fundspark.plans", "uf_extract"),
+    "update_history": ("fundspark.sources", "update_history"),
+    "history_scan": ("fundspark.sources", "history_scan"),
+    "history_merge_single": ("fundspark.sources", "history_merge_single"),
     "return_index": ("fundspark.operators", "return_index"),
     "peer_universe": ("fundspark.operators", "peer_universe"),
     "override_violations": ("fundspark.operators", "override_violations"),
@@ -77,11 +92,14 @@ HISTORY_SQL = "SELECT DISTINCT * FROM ({clean}) c"
 DAY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ["as_of", *DAY_TIEBREAK])
 
 FRAGMENTS = {"clean", "series_ledger_full", "fund_ledger_full", "panel_full", "period_index",
-             "peer_detail_full", "peer_summary"}
+             "peer_detail_full", "peer_summary", "latest_returns_full", "anchored_returns",
+             "retirement_bound"}
 PLACEHOLDERS = ["day_order", "history", "clean", "macro_table", "category_feed_flatten",
                 "latest_snapshot", "series_ledger_full", "fund_ledger_full", "fund_registry_scan",
                 "panel_full", "period_index", "peer_detail_full", "peer_summary",
-                "report_anchors", "peer_universe"]
+                "report_anchors", "peer_universe", "latest_returns_full", "anchored_returns",
+                "matrix_anchors", "cross_section_stats", "retirement_bound", "landing_file_screen",
+                "update_history"]
 
 
 def _raw(name: str) -> str:
