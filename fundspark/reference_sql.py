@@ -76,6 +76,13 @@ SQL_FILES = {
     "update_history": ("fundspark.sources", "update_history"),
     "history_scan": ("fundspark.sources", "history_scan"),
     "history_merge_single": ("fundspark.sources", "history_merge_single"),
+    "fund_ratios_full": ("fundspark.operators", "fund_ratios_full"),
+    "fund_cost_report": ("fundspark.plans", "fund_cost_report"),
+    "category_snapshot_store": ("fundspark.sources", "category_snapshot_store"),
+    "macro_refresh": ("fundspark.sources", "macro_refresh"),
+    "peer_report_grid": ("fundspark.operators", "peer_report_grid"),
+    "report_anchors_range": ("fundspark.plans", "report_anchors_range"),
+    "peer_rank_history": ("fundspark.plans", "peer_rank_history"),
     "return_index": ("fundspark.operators", "return_index"),
     "peer_universe": ("fundspark.operators", "peer_universe"),
     "override_violations": ("fundspark.operators", "override_violations"),
@@ -93,13 +100,17 @@ DAY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ["as_of", *DAY_TIEBREAK])
 
 FRAGMENTS = {"clean", "series_ledger_full", "fund_ledger_full", "panel_full", "period_index",
              "peer_detail_full", "peer_summary", "latest_returns_full", "anchored_returns",
-             "retirement_bound"}
+             "retirement_bound", "fund_ratios_full", "report_anchors_range"}
 PLACEHOLDERS = ["day_order", "history", "clean", "macro_table", "category_feed_flatten",
                 "latest_snapshot", "series_ledger_full", "fund_ledger_full", "fund_registry_scan",
                 "panel_full", "period_index", "peer_detail_full", "peer_summary",
                 "report_anchors", "peer_universe", "latest_returns_full", "anchored_returns",
                 "matrix_anchors", "cross_section_stats", "retirement_bound", "landing_file_screen",
-                "update_history"]
+                "update_history", "fund_ratios_full"]
+
+# Results whose text swaps one fragment for another: the rank history runs the peer
+# report over twelve report months instead of one.
+OVERRIDES = {"peer_rank_history": {"report_anchors": "report_anchors_range"}}
 
 
 def _raw(name: str) -> str:
@@ -114,12 +125,13 @@ def _raw(name: str) -> str:
 def sql_text(name: str) -> str:
     """Self-contained DuckDB text of one result, fragments expanded."""
     text = _raw(name)
+    swap = OVERRIDES.get(name, {})
     for _ in range(10):
         found = [p for p in PLACEHOLDERS if "{" + p + "}" in text]
         if not found:
             return text
         for p in found:
-            text = text.replace("{" + p + "}", _raw(p).strip() + "\n")
+            text = text.replace("{" + p + "}", _raw(swap.get(p, p)).strip() + "\n")
     raise ValueError(f"fragments of {name} nest too deeply")
 
 

@@ -58,10 +58,16 @@ def category_snapshots(docs: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_COLUMNS))
 
 
+# Fetch times keep their microseconds in the stored JSON (the default text has milliseconds).
+SNAPSHOT_TS_WRITE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+SNAPSHOT_TS_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def write_category_snapshots(snapshots: DataFrame, store: str) -> None:
     """Store one folder per snapshot day; rewriting a snapshot replaces just that day."""
     (snapshots.repartition("snapshot_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("timestampNTZFormat", SNAPSHOT_TS_WRITE)
      .partitionBy("snapshot_id").json(store))
 
 
@@ -73,7 +79,7 @@ SNAPSHOT_SCHEMA = ("snapshot_ts timestamp_ntz, category string, category_id int,
 def read_category_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """Read the stored snapshots back with an explicit schema."""
     return (spark.read.schema(SNAPSHOT_SCHEMA)
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .option("timestampNTZFormat", SNAPSHOT_TS_READ)
             .json(store).select(*SNAPSHOT_COLUMNS))
 
 

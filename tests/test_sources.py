@@ -109,7 +109,7 @@ def docs(spark):
         (3, t(2025, 6, 3, 9, 0), "BALANCEADO MODERADO", 13,
          [("Fondo a", "9809-B", "$", "9809", "RETAIL / PEQUEÑO INVERSOR", "x", None),
           ("Fondo b", "77", "$", "77", "RETAIL / PEQUEÑO INVERSOR", "y", None)]),
-        (4, t(2025, 6, 3, 9, 5), "DEUDA", 20, []),
+        (4, t(2025, 6, 3, 9, 5, 7, 123456), "DEUDA", 20, []),
     ], schema)
 
 
@@ -131,6 +131,8 @@ def test_snapshot_round_trip_and_overwrite(spark, scratch):
     CAT.write_category_snapshots(snaps.where("snapshot_id = '20250603'"), store)
     back = CAT.read_category_snapshots(spark, store)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, snaps.collect()))
+    assert {r["snapshot_ts"] for r in back.where("snapshot_id = '20250603'").collect()} == {
+        dt.datetime(2025, 6, 3, 9, 5, 7, 123456)}
     latest = CAT.latest_snapshot(back, "2025-06-30").collect()
     assert {r["snapshot_id"] for r in latest} == {"20250603"}
     assert all(r["is_fresh"] for r in latest)
