@@ -6,8 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension above this many rows is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A dimension above this many rows is joined by shuffle instead of broadcast. The
+# dimensions checked here are narrow (ids, a series code, a category name), about
+# 100 bytes a row, so the bound keeps a broadcast near 50 MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -80,3 +80,17 @@ def test_peer_report_reads_the_statements_once(spark, sf_small):
                                  "series_cost_ratios", "fund_ledger", "profit_clp"])
 def test_whole_history_jobs_read_the_statements_once(spark, sf_small, job):
     assert statement_scans(getattr(J, job)(spark, sf_small)) == 1
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from fundspark.functions.joins import broadcast_if_small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        hinted = plan(facts.join(broadcast_if_small(small, max_rows=10), "k"))
+        over = plan(facts.join(broadcast_if_small(small, max_rows=9), "k"))
+        assert "BroadcastHashJoin" in hinted
+        assert "BroadcastHashJoin" not in over and "SortMergeJoin" in over
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
