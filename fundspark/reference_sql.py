@@ -83,6 +83,8 @@ SQL_FILES = {
     "peer_report_grid": ("fundspark.operators", "peer_report_grid"),
     "report_anchors_range": ("fundspark.plans", "report_anchors_range"),
     "peer_rank_history": ("fundspark.plans", "peer_rank_history"),
+    "category_override_apply": ("fundspark.operators", "category_override_apply"),
+    "peer_report_override": ("fundspark.plans", "peer_report_override"),
     "return_index": ("fundspark.operators", "return_index"),
     "peer_universe": ("fundspark.operators", "peer_universe"),
     "override_violations": ("fundspark.operators", "override_violations"),
@@ -106,11 +108,14 @@ PLACEHOLDERS = ["day_order", "history", "clean", "macro_table", "category_feed_f
                 "panel_full", "period_index", "peer_detail_full", "peer_summary",
                 "report_anchors", "peer_universe", "latest_returns_full", "anchored_returns",
                 "matrix_anchors", "cross_section_stats", "retirement_bound", "landing_file_screen",
-                "update_history", "fund_ratios_full"]
+                "update_history", "fund_ratios_full", "category_name_lookup",
+                "category_override_apply"]
 
 # Results whose text swaps one fragment for another: the rank history runs the peer
-# report over twelve report months instead of one.
-OVERRIDES = {"peer_rank_history": {"report_anchors": "report_anchors_range"}}
+# report over twelve report months instead of one, and the override report runs it
+# over the universe after the override.
+OVERRIDES = {"peer_rank_history": {"report_anchors": "report_anchors_range"},
+             "peer_report_override": {"peer_universe": "category_override_apply"}}
 
 
 def _raw(name: str) -> str:
