@@ -26,13 +26,6 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def materialized(dim: DataFrame) -> DataFrame:
-    """Persist a small derived table that several branches of a plan reuse."""
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    dim.count()
-    return dim
-
-
 def literal_broadcast(dim: DataFrame) -> DataFrame:
     """Broadcast for a dimension built from a fixed literal list (its size is the list's)."""
     return F.broadcast(dim)

@@ -78,9 +78,3 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     _, jdst = _fs(spark, dst)
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)

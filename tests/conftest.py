@@ -25,11 +25,6 @@ def sf_small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def sf_mid(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="fundspark-test-")

@@ -95,3 +95,15 @@ def test_half_even_rounding(spark):
 def test_recode_passes_unmatched(spark):
     df = spark.createDataFrame([("a",), ("z",)], "c string")
     assert values(df.select(X.recode("c", {"a": "b"}).alias("v"))) == ["b", "z"]
+
+
+def test_latest_published_day_turns_at_eleven(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fundspark.functions.exprs import latest_published_day
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 10, 10, 59),), (dt.datetime(2025, 3, 10, 11, 0),),
+                                (dt.datetime(2025, 3, 1, 8, 0),)], "now timestamp_ntz")
+    got = [r[0] for r in df.select(latest_published_day(F.col("now"))).collect()]
+    assert got == [dt.date(2025, 3, 8), dt.date(2025, 3, 9), dt.date(2025, 2, 27)]

@@ -159,3 +159,22 @@ def test_macro_table_fill(spark):
     assert raw[d(2024, 1, 4)]["uf"] is None
     fx = {(r["as_of"], r["currency"]): r["fx"] for r in M.fx_rates(M.macro_table(obs, catalog)).collect()}
     assert fx[(d(2024, 1, 1), "PROM")] is None and fx[(d(2024, 1, 3), "PROM")] == 905.0
+
+
+def test_registry_text_file_round_trip(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    path = os.path.join(scratch, "registry.txt")
+    # Made-up registry download: header, a blank line and two funds.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("RUN_ADM;NOMBRE_ADM;RUN_FM;NOMBRE_FM;NOMBRE_CORTO;FECHA_DEPOSITO;"
+                "NUMERO_REGISTRO;TIPO_FONDO;FECHA_INICIO;FECHA_TERMINO;MONEDA\n\n"
+                "10;ADM;1;$$FONDO UNO;UNO;5/3/2016;R1;FONDO MUTUO;01/02/2010;;$$PESOS\n"
+                "10;ADM;2;FONDO DOS;DOS;05/03/2016;R2;FONDO MUTUO;01/02/2010;31/02/2020;DOLAR\n")
+    lines = REG.read_registry_text(spark, path)
+    assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == sorted(
+        r["line_no"] for r in lines.collect())
+    rows = {r["fund_id"]: r for r in REG.fund_registry_scan(lines).collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[1]["fund_name"] == "FONDO UNO" and rows[1]["currency"] == "PESOS"
+    assert rows[1]["deposit_date"] == dt.date(2016, 3, 5) == rows[2]["deposit_date"]
+    assert rows[1]["end_date"] is None and rows[2]["end_date"] is None
