@@ -136,32 +136,37 @@ def reported_categories(mapping: DataFrame, latest: DataFrame,
     return out
 
 
-def universe_keys(universe: DataFrame) -> DataFrame:
-    """(fund_id, series) pairs of the peers and of their benchmarks."""
-    peers = universe.select("fund_id", "series")
-    benches = universe.select(F.col("bench_fund_id").alias("fund_id"),
-                              F.col("bench_series").alias("series"))
-    return peers.unionByName(benches).distinct()
-
-
-def peer_detail(returns: DataFrame, universe: DataFrame) -> DataFrame:
-    """Per report, category, period and series: growth, benchmark growth, relative, rank.
+def peer_roles(universe: DataFrame) -> DataFrame:
+    """The series each category reads: its peers, plus its benchmark series once.
 
-    ``relative = bench_growth / period_growth``; the rank orders it ascending within
-    (report, category, period), so 1 is the best peer return; ties share the lowest
-    rank and a null relative gets no rank. ``universe`` is expected size-checked.
+    At most twice the universe's rows; ``is_peer`` tells the two apart.
     """
-    r = returns.where(F.col("period") != "0M")
-    # Each category's rows carry a role: its peers, plus its benchmark series once. The
-    # returns are read a single time; the benchmark's growth reaches its peers through
-    # the (report, category, period) window instead of a self-join.
     peers = universe.select("category", "category_id", "fund_id", "series", "bench_fund_id",
                             "bench_series", F.lit(True).alias("is_peer"))
     benches = universe.select("category", "category_id",
                               F.col("bench_fund_id").alias("fund_id"),
                               F.col("bench_series").alias("series"), "bench_fund_id",
                               "bench_series", F.lit(False).alias("is_peer")).distinct()
-    d = r.join(broadcast_if_small(peers.unionByName(benches)), ["fund_id", "series"])
+    return peers.unionByName(benches)
+
+
+def role_keys(roles: DataFrame) -> DataFrame:
+    """(fund_id, series) pairs of the peers and of their benchmarks."""
+    return roles.select("fund_id", "series").distinct()
+
+
+def peer_detail(returns: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per report, category, period and series: growth, benchmark growth, relative, rank.
+
+    ``roles`` is ``peer_roles`` of the universe, already size-checked. ``relative =
+    bench_growth / period_growth``; the rank orders it ascending within (report,
+    category, period), so 1 is the best peer return; ties share the lowest rank and a
+    null relative gets no rank. The returns are read a single time; the benchmark's
+    growth reaches its peers through the (report, category, period) window instead of
+    a self-join.
+    """
+    r = returns.where(F.col("period") != "0M")
+    d = r.join(roles, ["fund_id", "series"])
     group = Window.partitionBy("report_date", "category", "period")
 
     def bench_value(c: str) -> Column:

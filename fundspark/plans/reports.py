@@ -38,14 +38,14 @@ class PeerReport:
     returns: DataFrame
 
 
-def peer_panel(history: DataFrame, fx: DataFrame, universe: DataFrame,
+def peer_panel(history: DataFrame, fx: DataFrame, roles: DataFrame,
                start: str = R.DEFAULT_START) -> DataFrame:
     """Peso panel of the peer and benchmark series only.
 
-    ``universe`` must already be size-checked (see ``broadcast_if_small``); its key
-    set has at most twice its rows, so it is broadcast on the same proof.
+    ``roles`` must already be size-checked (see ``broadcast_if_small``); its key set
+    has at most as many rows, so it is broadcast on the same proof.
     """
-    keys = F.broadcast(P.universe_keys(universe))
+    keys = F.broadcast(P.role_keys(roles))
     rows = R.analysis_universe(history, start).join(keys, ["fund_id", "series"], "left_semi")
     return R.peso_panel(rows, fx)
 
@@ -56,10 +56,11 @@ def peer_report(history: DataFrame, fx: DataFrame, universe: DataFrame,
     """Monthly peer comparison for one or many report input dates."""
     spark = history.sparkSession
     anchors = C.report_anchors(spark, input_dates)
-    universe = broadcast_if_small(universe)
-    panel = peer_panel(history, fx, universe, start)
+    # One size check covers both uses: the semi-join keys and the role join.
+    roles = broadcast_if_small(P.peer_roles(universe))
+    panel = peer_panel(history, fx, roles, start)
     returns = R.period_returns(panel, anchors)
-    detail = P.peer_detail(returns, universe)
+    detail = P.peer_detail(returns, roles)
     summary = P.peer_summary(detail)
     if categories is not None:
         summary = summary.where(F.col("category").isin(list(categories)))
