@@ -12,18 +12,25 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
+def size_checked(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Persist ``dim`` and tell whether it holds at most ``max_rows`` rows.
+
+    Persisting first means the check also materializes the dimension once, and every
+    later use reads the cached rows instead of recomputing its plan. The check counts
+    at most ``max_rows + 1`` rows.
+    """
+    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    return dim, dim.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the dimension is proven to hold at most ``max_rows`` rows.
 
-    The dimension is persisted first, so the size check also materializes it once and
-    every later use reads the cached rows instead of recomputing its plan. The check
-    counts at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
-    unhinted and Spark plans a shuffle join (adaptive execution may still turn it
-    into a broadcast from runtime sizes).
+    Beyond the bound the frame is returned unhinted and Spark plans a shuffle join
+    (adaptive execution may still turn it into a broadcast from runtime sizes).
     """
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    dim, small = size_checked(dim, max_rows)
+    return F.broadcast(dim) if small else dim
 
 
 def literal_broadcast(dim: DataFrame) -> DataFrame:

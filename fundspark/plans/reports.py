@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.functions.joins import broadcast_if_small
+from fundspark.functions.joins import size_checked
 from fundspark.operators import calendars as C
 from fundspark.operators import ledger as L
 from fundspark.operators import peers as P
@@ -38,14 +38,14 @@ class PeerReport:
     returns: DataFrame
 
 
-def peer_panel(history: DataFrame, fx: DataFrame, roles: DataFrame,
+def peer_panel(history: DataFrame, fx: DataFrame, keys: DataFrame,
                start: str = R.DEFAULT_START) -> DataFrame:
-    """Peso panel of the peer and benchmark series only.
+    """Peso panel of the series in ``keys`` (fund_id, series) only.
 
-    ``roles`` must already be size-checked (see ``broadcast_if_small``); its key set
-    has at most as many rows, so it is broadcast on the same proof.
+    The semi-join runs before the deduplication and the series shuffle, so only the
+    peer and benchmark series move; ``keys`` carries its own broadcast hint when its
+    size has been checked.
     """
-    keys = F.broadcast(P.role_keys(roles))
     rows = R.analysis_universe(history, start).join(keys, ["fund_id", "series"], "left_semi")
     return R.peso_panel(rows, fx)
 
@@ -56,9 +56,13 @@ def peer_report(history: DataFrame, fx: DataFrame, universe: DataFrame,
     """Monthly peer comparison for one or many report input dates."""
     spark = history.sparkSession
     anchors = C.report_anchors(spark, input_dates)
-    # One size check covers both uses: the semi-join keys and the role join.
-    roles = broadcast_if_small(P.peer_roles(universe))
-    panel = peer_panel(history, fx, roles, start)
+    # One size check covers both uses: the role join and the semi-join keys, which are
+    # at most as many rows as the roles. Beyond the bound both stay shuffle joins.
+    roles, small = size_checked(P.peer_roles(universe))
+    keys = P.role_keys(roles)
+    if small:
+        roles, keys = F.broadcast(roles), F.broadcast(keys)
+    panel = peer_panel(history, fx, keys, start)
     returns = R.period_returns(panel, anchors)
     detail = P.peer_detail(returns, roles)
     summary = P.peer_summary(detail)

@@ -94,3 +94,17 @@ def test_broadcast_only_below_the_bound(spark):
         assert "BroadcastHashJoin" not in over and "SortMergeJoin" in over
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_peer_report_shuffles_when_roles_exceed_the_bound(spark, sf_small, monkeypatch):
+    from fundspark.functions import joins
+    monkeypatch.setattr(RP, "size_checked", lambda dim: joins.size_checked(dim, max_rows=1))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rep = RP.peer_report(J.history(spark, sf_small), J.fx(spark, sf_small),
+                             J.universe(spark, sf_small), J._input_dates(spark, sf_small, None))
+        p = plan(rep.detail)
+        semi = [line for line in p.splitlines() if "LeftSemi" in line and "[fund_id#" in line]
+        assert semi and all("SortMergeJoin" in line for line in semi)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
