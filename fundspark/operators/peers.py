@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions import exprs as X
-from fundspark.functions.joins import broadcast_if_small, literal_broadcast
+from fundspark.functions.joins import broadcast_if_small, literal_broadcast, size_checked
 from fundspark.sources.categories import RETAIL
 
 # Reported categories and the house fund that is each one's benchmark.
@@ -104,10 +104,13 @@ def category_override_apply(mapping: DataFrame, latest: DataFrame,
         "fund_id", F.col("category_id").alias("target_id"), F.col("category").alias("target"))
     defaults = literal_broadcast(_benchmarks(spark, benchmarks))
     retail = retail_rows(latest)
+    # One row per requested fund; both joins below are hinted only if the check passes.
+    t, small = size_checked(targets)
+    target_ids = t.select(F.col("target_id").alias("category_id"))
+    if small:
+        t, target_ids = F.broadcast(t), F.broadcast(target_ids)
     wanted = (retail.join(defaults.select("category"), "category", "left_semi")
-              .unionByName(retail.join(F.broadcast(targets.select(
-                  F.col("target_id").alias("category_id"))), "category_id", "left_semi")))
-    t = broadcast_if_small(targets)  # one row per requested fund
+              .unionByName(retail.join(target_ids, "category_id", "left_semi")))
     moved = wanted.join(t, "fund_id", "left").select(
         F.coalesce("target", "category").alias("category"),
         F.coalesce("target_id", "category_id").alias("category_id"), "fund_id", "series")

@@ -169,7 +169,7 @@ def cross_section_stats(anchored: DataFrame) -> DataFrame:
 
 def return_table(anchored: DataFrame) -> DataFrame:
     """Long return table: one row per anchor and series, with its anchor's statistics."""
-    stats = cross_section_stats(anchored)
+    stats = cross_section_stats(anchored)  # one row per anchor: eight at most
     return (anchored.join(F.broadcast(stats), ["period", "as_of"])
             .select("period", "as_of", "label", "ret", "mean_ret", "max_ret", "min_ret",
                     "non_null"))
