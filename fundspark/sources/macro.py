@@ -72,11 +72,18 @@ def macro_table(observations: DataFrame, catalog: DataFrame, last_date: str | No
     hi = F.lit(last_date).cast("date") if last_date else F.col("hi")
     days = bounds.select(F.explode(F.sequence(F.col("lo"), F.greatest(F.col("lo"), hi)))
                          .alias("as_of"))
+    values = named.where(F.col("value").isNotNull())
     if last_date:
         days = days.where(F.col("as_of") <= F.lit(last_date).cast("date"))
-    wide = (named.where(F.col("value").isNotNull())
-            .groupBy("as_of").pivot("column", MACRO_COLUMNS).agg(F.max("value")))
-    table = days.join(wide, "as_of", "left")
+        values = values.where(F.col("as_of") <= F.lit(last_date).cast("date"))
+    # The axis and the observations meet in one aggregation by day: each axis day adds
+    # an all-null row, each observation fills its series' column. This pivots and
+    # aligns in a single shuffle, without a join between the axis and the values.
+    axis = days.select("as_of", *[F.lit(None).cast("double").alias(c) for c in MACRO_COLUMNS])
+    spread = values.select("as_of", *[F.when(F.col("column") == c, F.col("value")).alias(c)
+                                      for c in MACRO_COLUMNS])
+    table = (axis.unionByName(spread).groupBy("as_of")
+             .agg(*[F.max(c).alias(c) for c in MACRO_COLUMNS]))
     if fill:
         # One row per calendar day: the ordered frame is bounded by the calendar span.
         w = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
