@@ -142,15 +142,17 @@ def reported_categories(mapping: DataFrame, latest: DataFrame,
 def peer_roles(universe: DataFrame) -> DataFrame:
     """The series each category reads: its peers, plus its benchmark series once.
 
-    At most twice the universe's rows; ``is_peer`` tells the two apart.
+    At most twice the universe's rows; ``is_peer`` tells the two apart. Each universe
+    row yields both of its roles, so the universe is read once.
     """
-    peers = universe.select("category", "category_id", "fund_id", "series", "bench_fund_id",
-                            "bench_series", F.lit(True).alias("is_peer"))
-    benches = universe.select("category", "category_id",
-                              F.col("bench_fund_id").alias("fund_id"),
-                              F.col("bench_series").alias("series"), "bench_fund_id",
-                              "bench_series", F.lit(False).alias("is_peer")).distinct()
-    return peers.unionByName(benches)
+    peer = F.struct(F.col("fund_id"), F.col("series"), F.lit(True).alias("is_peer"))
+    bench = F.struct(F.col("bench_fund_id").alias("fund_id"),
+                     F.col("bench_series").alias("series"), F.lit(False).alias("is_peer"))
+    return (universe.select("category", "category_id", "bench_fund_id", "bench_series",
+                            F.inline(F.array(peer, bench)))
+            .distinct()
+            .select("category", "category_id", "fund_id", "series", "bench_fund_id",
+                    "bench_series", "is_peer"))
 
 
 def role_keys(roles: DataFrame) -> DataFrame:
