@@ -65,17 +65,19 @@ MIN_FILE_BYTES = 1000
 
 
 def read_statement_files(spark: SparkSession, path: str, glob: str = "ffmm*.txt",
-                         encoding: str = "UTF-8", mode: str = "FAILFAST") -> DataFrame:
+                         encoding: str = "UTF-8", mode: str = "FAILFAST",
+                         recursive: bool = False) -> DataFrame:
     """Scan ``;``-separated statement files into raw statement lines.
 
     The header is checked against the regulator's field names (a swapped or renamed
     column fails the read instead of being bound by position), fields are renamed
-    once here, and each line carries the path of its file.
+    once here, and each line carries the path of its file. With ``recursive`` the
+    files of every subfolder are read too.
     """
     raw = (spark.read.schema(FILE_SCHEMA)
            .option("sep", ";").option("header", True).option("enforceSchema", False)
            .option("encoding", encoding).option("mode", mode)
-           .option("pathGlobFilter", glob)
+           .option("pathGlobFilter", glob).option("recursiveFileLookup", recursive)
            .csv(path))
     return raw_from_file_frame(raw)
 
