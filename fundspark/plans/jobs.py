@@ -347,7 +347,12 @@ def return_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_matrix(spark: SparkSession, folder: str, value: str = "index") -> DataFrame:
-    return R.return_matrix(panel(spark, folder), value)
+    # Every series of the filtered rows keeps at least one row in the panel, so the
+    # column labels come from a scan of two key columns instead of a panel build.
+    labels = sorted(r[0] for r in R.analysis_universe(clean_rows(spark, folder))
+                    .select(X.series_label("fund_id", "series").alias("label")).distinct()
+                    .where(F.col("label").isNotNull()).collect())
+    return R.return_matrix(panel(spark, folder), value, labels)
 
 
 def total_return(spark: SparkSession, folder: str, from_date: str | None = None,
@@ -505,7 +510,11 @@ def flow_by_manager(spark: SparkSession, folder: str, series=None, scale: float
 
 
 def flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return FL.flow_matrix(flow_by_manager(spark, folder))
+    # The managers with a flow row are the managers of the statement rows: one column
+    # scanned, instead of aggregating the flows twice.
+    managers = sorted(r[0] for r in clean_rows(spark, folder).select("manager_id").distinct()
+                      .where(F.col("manager_id").isNotNull()).collect())
+    return FL.flow_matrix(flow_by_manager(spark, folder), managers)
 
 
 def product_flows(spark: SparkSession, folder: str, managers=None, scale: float = 1.0) -> DataFrame:
