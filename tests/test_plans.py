@@ -108,3 +108,9 @@ def test_peer_report_shuffles_when_roles_exceed_the_bound(spark, sf_small, monke
         assert semi and all("SortMergeJoin" in line for line in semi)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_macro_table_aligns_days_without_a_join(spark, sf_small):
+    p = plan(J.macro_table(spark, sf_small))
+    assert "SortMergeJoin" not in p and "ShuffledHashJoin" not in p
+    assert "Union" in p and "PythonUDF" not in p
