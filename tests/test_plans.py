@@ -114,3 +114,11 @@ def test_macro_table_aligns_days_without_a_join(spark, sf_small):
     p = plan(J.macro_table(spark, sf_small))
     assert "SortMergeJoin" not in p and "ShuffledHashJoin" not in p
     assert "Union" in p and "PythonUDF" not in p
+
+
+def test_session_defaults(spark):
+    conf = spark.sparkContext.getConf()
+    assert conf.get("spark.ui.enabled") == "false"
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
