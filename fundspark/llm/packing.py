@@ -9,9 +9,10 @@ within each task and then over all tasks, so only the last sequence of a collect
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from fundspark.tables import read_table
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 16
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tasks whose last windows meet in one task of the next merge.
 MERGED_TASKS = 512
@@ -40,13 +41,51 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.li
 class WordEncoder:
     """Token ids of texts from a tokenizer that never joins words over white space.
 
-    Each distinct word is encoded once and remembered, up to a fixed number of words.
+    Each distinct word is encoded once and remembered, up to a fixed number of words. Most are a
+    run of letters with punctuation behind it, which such a tokenizer encodes apart; runs of
+    letters are encoded in one call, and their ids part after each token that ends a word.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _one_by_one(self, words: list[str]) -> None:
+        for at in range(0, len(words), 10_000):
+            part = words[at:at + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, np.int32).tobytes()
+
+    def _letter_runs(self, words: list[str]) -> None:
+        for at in range(0, len(words), 10_000):
+            part = words[at:at + 10_000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.int32)
+            cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(cuts) != len(part):      # some letter became two words when normalised
+                self._one_by_one(part)
+                continue
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(part, cuts.tolist()):
+                self.known[word] = data[begin:end]
+                begin = end
+
+    def _learn(self, words: list[str]) -> None:
+        split = []
+        for word in words:
+            body = word.rstrip(string.punctuation)
+            if not body or not body[-1].isalpha() or "<|" in word:
+                body = word
+            split.append((word, body.lower() if body.isascii() and "<|" not in body else body, word[len(body):]))
+        parts = {part for _, body, tail in split for part in (body, tail) if part and part not in self.known}
+        self._letter_runs([p for p in parts if p.isalpha()])
+        self._one_by_one([p for p in parts if not p.isalpha()])
+        for word, body, tail in split:
+            self.known[word] = self.known[body] + self.known[tail] if tail else self.known[body]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each, and the number of ids per text."""
@@ -54,14 +93,10 @@ class WordEncoder:
         words = distinct.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = found.ids
-        ids = [self.known[w] for w in words] + [[END_ID]]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
+        self._learn([w for w in words if w not in self.known])
+        ids = [self.known[w] for w in words] + [np.int32(END_ID).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         codes = np.insert(codes.astype(np.int64), np.cumsum(n_words), len(words))
         lengths = sizes[codes]
         ends = np.cumsum(lengths)
@@ -69,6 +104,12 @@ class WordEncoder:
         return flat[where], np.diff(np.append(0, ends[np.cumsum(n_words + 1) - 1]))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 class Packer:
     """The open windows of one task. A piece is (doc_id, start, ids, doc_tokens)."""
 
@@ -125,10 +166,9 @@ class Packer:
 
 def _pack_documents(tokenizer: str, last: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, encoder = Packer(level=0), None
+        packer = Packer(level=0)
         for batch in text_slices(batches):
-            encoder = encoder or WordEncoder(tokenizer)
-            ids, sizes = encoder.encode(batch.column("text"))
+            ids, sizes = word_encoder(tokenizer).encode(batch.column("text"))
             ends = np.cumsum(sizes)
             for doc_id, end, size in zip(batch.column("doc_id").to_pylist(), ends, sizes):
                 packer.add(doc_id, 0, ids[end - size:end].copy(), int(size))
