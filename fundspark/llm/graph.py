@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     steps grows with the logarithm of the longest chain. Every step is stored in the
     shared folder. Null ends are ignored; an empty table gives an empty table.
     """
-    links = links.select("a", "b").where("a <> b").distinct()
+    links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
     state = None
     while True:
         links = stored(_stars(_stars(links, larger=True), larger=False), "links")
