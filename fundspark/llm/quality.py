@@ -58,13 +58,15 @@ def repeated_window_words(words: Column, size: int = 5) -> Column:
         return (F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0))
                 .otherwise(bind(F.sort_array(placed), places)))
 
+    def later_runs(step: int) -> Callable[[Column], Column]:
+        return lambda runs: F.zip_with(runs, F.slice(runs, step + 1, F.size(runs)), lambda a, b: F.xxhash64(a, b))
+
     def windows(hashed: Column) -> Column:
         # Hashes of runs of 1, 2, 4, ... words are joined until they span the window.
         joined, span = hashed, 1
         while span < size:
             step = min(span, size - span)
-            joined = bind(joined, lambda runs, step=step: F.zip_with(
-                runs, F.slice(runs, step + 1, F.size(runs)), lambda a, b: F.xxhash64(a, b)))
+            joined = bind(joined, later_runs(step))
             span += step
         return F.slice(joined, 1, F.size(hashed) - size + 1)
 
