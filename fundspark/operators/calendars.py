@@ -145,3 +145,15 @@ def latest_date(history: DataFrame, observations: DataFrame) -> DataFrame:
     m = (observations.where(F.col("value").isNotNull())
          .agg(F.max("as_of").alias("as_of")).select(F.lit("macro").alias("source"), "as_of"))
     return s.unionByName(m)
+
+
+def download_plan(history: DataFrame, now: dt.datetime, start: dt.date | str) -> DataFrame:
+    """Missing days from ``start`` to the latest published day, as numbered download ranges.
+
+    The statements of a day are published on the next day at 11:00. A start after the latest
+    published day is an error.
+    """
+    spark = history.sparkSession
+    latest = spark.range(1).select(X.latest_published_day(F.lit(now.isoformat(" ")).cast("timestamp_ntz"))).first()[0]
+    ranges = backfill_ranges(missing_dates(spark, history, start, latest), by_year=True)
+    return ranges.select("range_no", "range_start", "range_end", "days", F.lit(latest).alias("latest_published"))

@@ -16,8 +16,8 @@ from fundspark.operators.ledger import net_flow
 # Housing product series and the term in years of each housing fund.
 HOUSING_SERIES = "VIVIENDA"
 HOUSING_TERMS = [(8316, 42), (8319, 3), (8807, 15), (9291, 3)]
-# The report variant divides flows by 0.63 and by one million.
-REPORT_SCALE = 630000.0
+# Column of the flow matrix for rows whose manager is not known.
+NO_MANAGER = "unknown"
 
 
 def flow_by_manager(history: DataFrame, series: list[str] | None = None,
@@ -29,16 +29,17 @@ def flow_by_manager(history: DataFrame, series: list[str] | None = None,
 
 
 def flow_matrix(flows: DataFrame, managers: list[int] | None = None) -> DataFrame:
-    """Daily flows wide: one column per manager, missing cells 0.
+    """Daily flows wide: one column per manager, one for rows without a manager, missing cells 0.
 
     The manager list is passed explicitly (collected when not given), so the pivot
-    never discovers values on its own.
+    never discovers values on its own. All cells of a day add up to its whole flow.
     """
     if managers is None:
         managers = sorted(r[0] for r in flows.select("manager_id").distinct()
                           .where(F.col("manager_id").isNotNull()).collect())
-    wide = (flows.where(F.col("manager_id").isNotNull())
-            .groupBy("as_of").pivot("manager_id", managers).agg(F.sum("flow")))
+    manager = F.coalesce(F.col("manager_id").cast("string"), F.lit(NO_MANAGER))
+    wide = (flows.withColumn("manager", manager).groupBy("as_of").pivot("manager", [*map(str, managers), NO_MANAGER])
+            .agg(F.sum("flow")))
     return wide.fillna(0.0)
 
 

@@ -94,8 +94,8 @@ def category_override_apply(mapping: DataFrame, latest: DataFrame,
                             benchmarks=DEFAULT_BENCHMARKS) -> DataFrame:
     """Peer universe after moving funds into their requested categories.
 
-    The universe takes the retail rows of the reported categories and of every
-    target. A moved fund's rows take the target category and id; benchmarks are
+    The universe takes the retail rows of the reported categories, of every target
+    and of every moved fund. A moved fund's rows take the target category and id; benchmarks are
     assigned after the move: a target's benchmark is its moved fund (series 'B'),
     other categories keep their default.
     """
@@ -109,8 +109,10 @@ def category_override_apply(mapping: DataFrame, latest: DataFrame,
     target_ids = t.select(F.col("target_id").alias("category_id"))
     if small:
         t, target_ids = F.broadcast(t), F.broadcast(target_ids)
+    # Moved funds may come from a category that is neither reported nor a target.
     wanted = (retail.join(defaults.select("category"), "category", "left_semi")
-              .unionByName(retail.join(target_ids, "category_id", "left_semi")))
+              .unionByName(retail.join(target_ids, "category_id", "left_semi"))
+              .unionByName(retail.join(t.select("fund_id"), "fund_id", "left_semi").select(retail.columns)))
     moved = wanted.join(t, "fund_id", "left").select(
         F.coalesce("target", "category").alias("category"),
         F.coalesce("target_id", "category_id").alias("category_id"), "fund_id", "series")

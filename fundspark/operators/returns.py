@@ -98,6 +98,13 @@ PANEL_COLUMNS = ["fund_id", "series", "as_of", "currency", "fx", "fx_source", "n
                  "factor", "growth_clp", "index"]
 
 
+def peso_costs(panel: DataFrame) -> DataFrame:
+    """Costs and commissions of each panel row in pesos; null if any of their terms is null."""
+    costs = sum((F.col(c) for c in ("fee_variable", "expenses_subject", "expenses_exempt")), F.col("fee_fixed"))
+    return panel.select(*SERIES, "as_of", "currency", "fx", (costs * F.col("fx")).alias("costs_clp"),
+                        ((F.col("commission_in") + F.col("commission_out")) * F.col("fx")).alias("commissions_clp"))
+
+
 def day_index(panel: DataFrame) -> DataFrame:
     """The index of each series on each day (the day's last row)."""
     return panel.where("last_of_day").select(*SERIES, "as_of", "index")

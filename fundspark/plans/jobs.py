@@ -67,15 +67,9 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return CAT.category_snapshots(TB.read_table(spark, folder, TB.CATEGORY_DOCS))
 
 
-_LATEST: dict[tuple[str, str], dt.date | None] = {}
-
-
 def _latest_day(spark: SparkSession, folder: str) -> dt.date | None:
-    """Latest statement day of the folder's raw lines (computed once per session)."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _LATEST:
-        _LATEST[key] = clean_rows(spark, folder).agg(F.max("as_of")).first()[0]
-    return _LATEST[key]
+    """Latest statement day of the folder's raw lines, as they are now."""
+    return clean_rows(spark, folder).agg(F.max("as_of")).first()[0]
 
 
 def _today(spark: SparkSession, folder: str, today) -> dt.date:
@@ -118,7 +112,7 @@ def _load(spark: SparkSession, folder: str) -> H.LoadResult:
     out = work_folder(spark, "history")
     return H.update_history(spark, raw_lines(spark, folder),
                             TB.read_table(spark, folder, TB.LANDED_FILES),
-                            f"{out}/statements", f"{out}/rejects")
+                            f"{out}/statements", f"{out}/rejects", f"{out}/backfill")
 
 
 def update_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,11 +391,12 @@ def peer_stats(spark: SparkSession, folder: str, input_date: str | None = None)
 
 
 def peer_report(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
-    """Monthly peer comparison; the summary is stored and read back."""
+    """Monthly peer comparison; summary and detail are stored side by side, the summary is returned."""
     rep = _report(spark, folder, input_date)
-    out = f"{work_folder(spark, 'peer-report')}/summary"
-    RP.write_table(rep.summary.select(*RP.SUMMARY_COLUMNS), out)
-    return spark.read.parquet(out)
+    out = work_folder(spark, "peer-report")
+    RP.write_table(rep.summary.select(*RP.SUMMARY_COLUMNS), f"{out}/summary")
+    RP.write_table(rep.detail, f"{out}/detail")
+    return spark.read.parquet(f"{out}/summary")
 
 
 def peer_report_grid(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
@@ -517,6 +512,17 @@ def flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return FL.flow_matrix(flow_by_manager(spark, folder), managers)
 
 
+def peso_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Costs and commissions in pesos per series and day."""
+    return R.peso_costs(panel(spark, folder))
+
+
+def download_plan(spark: SparkSession, folder: str, now: str = "2025-07-08 10:59:00",
+                  start: str = "2007-12-31") -> DataFrame:
+    """Ranges of missing statement days that can be downloaded at ``now`` (local date and time)."""
+    return C.download_plan(clean_rows(spark, folder), dt.datetime.fromisoformat(now), start)
+
+
 def product_flows(spark: SparkSession, folder: str, managers=None, scale: float = 1.0) -> DataFrame:
     return FL.product_flows(history(spark, folder), managers, scale)
 

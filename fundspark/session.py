@@ -73,8 +73,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not rename {src} to {dst}")
+def _versions(spark: SparkSession, store: str) -> list[str]:
+    fs, path = _fs(spark, store)
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(n for n in names if n.startswith("version-"))
+
+
+def complete_versions(spark: SparkSession, store: str) -> list[str]:
+    """Version folders of a store whose write was committed, oldest first."""
+    return [v for v in _versions(spark, store) if path_exists(spark, f"{store}/{v}/_SUCCESS")]
+
+
+def next_version(spark: SparkSession, store: str) -> str:
+    """Name of a version folder after all others, whether these are complete or not."""
+    found = _versions(spark, store)
+    return f"version-{int(found[-1].rpartition('-')[2]) + 1 if found else 1:06d}"

@@ -15,18 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundspark.sources.history import merge_into_yearly_store, write_rejects
 from fundspark.sources.statements import (FILE_SCHEMA, MIN_FILE_BYTES, raw_from_file_frame,
-                                          statement_clean, statement_rejects)
+                                          statement_clean)
 
 
 def landed_stream(spark: SparkSession, landing: str, glob: str = "ffmm*.txt",
                   encoding: str = "UTF-8", max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw statement lines of the usable files landing in ``landing``.
 
-    The name screen is the glob (case-sensitive); the size screen drops stubs under
+    The header of each file is checked as in the batch scan: swapped or renamed columns fail
+    the run, and the file loads on the next run after it is corrected. The name screen is the
+    glob (case-sensitive); the size screen drops stubs under
     1,000 bytes using the file size Spark reports for each file.
     """
     reader = (spark.readStream.schema(FILE_SCHEMA)
               .option("sep", ";").option("header", True).option("encoding", encoding)
+              .option("enforceSchema", False).option("mode", "FAILFAST")
               .option("pathGlobFilter", glob).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -47,7 +50,7 @@ def stream_ingest(spark: SparkSession, landing: str, store: str, reject_store: s
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into_yearly_store(batch.sparkSession, statement_clean(batch), store)
-        write_rejects(statement_rejects(batch), reject_store)
+        write_rejects(batch, reject_store)
 
     return (lines.writeStream.foreachBatch(load_batch)
             .option("checkpointLocation", checkpoint)

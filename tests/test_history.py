@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundspark.sources import history as H
+from fundspark.sources import statements as S
 from fundspark.tables import LANDED_FILES, STATEMENT_ROWS, read_table
 
 
@@ -71,7 +72,46 @@ def test_single_merge_swaps_and_skips(spark, inputs, scratch):
     again = H.history_merge_single(spark, raw, landed, store, start="2024-07-01",
                                    end="2024-07-02")
     assert again.count() == n
-    assert not [p for p in os.listdir(scratch) if ".replaced-" in p]
+    assert os.listdir(store) == ["version-000001"]
+
+
+def landing(spark, days, name="ffmm_1.txt"):
+    """Raw lines of one landed file (made-up values), with its manifest."""
+    raw = spark.createDataFrame([(7001, "C", d, 12.5, name) for d in days],
+                                "fund_id long, series string, as_of_text string, nav double, source_file string")
+    for _, column, kind in S.FILE_FIELDS:
+        if column not in raw.columns:
+            raw = raw.withColumn(column, F.lit(None).cast(kind))
+    return raw, spark.createDataFrame([(1, name, 5000)], "file_id long, path string, length long").withColumn(
+        "modified_at", F.lit("2025-01-01 00:00:00").cast("timestamp"))
+
+
+def test_landing_of_old_days_only_has_no_ranges(spark, scratch):
+    got = H.update_history(spark, *landing(spark, ["20120305"]), f"{scratch}/h", f"{scratch}/r", f"{scratch}/b")
+    assert got.history.count() == 1 and got.backfill.count() == 0
+
+
+def test_landing_without_usable_rows_gives_an_empty_history(spark, scratch):
+    got = H.update_history(spark, *landing(spark, ["20250231"]), f"{scratch}/h", f"{scratch}/r")
+    assert got.history.count() == 0 and "as_of" in got.history.columns
+    assert [r["as_of_text"] for r in got.rejects.collect()] == ["20250231"]
+
+
+def test_corrected_file_loses_its_old_rejects(spark, scratch):
+    H.update_history(spark, *landing(spark, ["20160101", "x"]), f"{scratch}/h", f"{scratch}/r")
+    got = H.update_history(spark, *landing(spark, ["20160101", "20160103"]), f"{scratch}/h", f"{scratch}/r", f"{scratch}/b")
+    assert got.rejects.count() == 0
+    assert [str(r["range_start"]) for r in spark.read.parquet(f"{scratch}/b").collect()] == ["2016-01-02"]
+
+
+def test_single_merge_takes_late_old_days_and_survives_a_stopped_run(spark, scratch):
+    store = f"{scratch}/single"
+    H.history_merge_single(spark, *landing(spark, ["20160110"]), store)
+    # A run that stopped half way leaves a version without its commit mark.
+    os.makedirs(f"{store}/version-000002")
+    late = H.history_merge_single(spark, *landing(spark, ["20110410"]), store)
+    assert sorted(str(r["as_of"]) for r in late.collect()) == ["2011-04-10", "2016-01-10"]
+    assert sorted(os.listdir(store)) == ["version-000001", "version-000002", "version-000003"]
 
 
 def test_duplicate_keys_report_restatements(spark, sf_small):

@@ -14,17 +14,17 @@ from fundspark.plans import jobs as J
 def test_flow_matrix_cells_equal_manager_flows(spark, data_root, sub):
     folder = os.path.join(data_root, sub)
     wide = J.flow_matrix(spark, folder)
-    long = J.flow_by_manager(spark, folder).where(F.col("manager_id").isNotNull()).collect()
-    managers = sorted({r["manager_id"] for r in long})
-    assert wide.columns == ["as_of", *[str(m) for m in managers]]
-    cells = {(r["as_of"], r["manager_id"]): r["flow"] for r in long}
+    long = J.flow_by_manager(spark, folder).collect()
+    managers = [*map(str, sorted({r["manager_id"] for r in long} - {None})), "unknown"]
+    assert wide.columns == ["as_of", *managers]
+    cells = {(r["as_of"], str(r["manager_id"] or "unknown")): r["flow"] for r in long}
     rows = wide.collect()
     assert len(rows) == len({d for d, _ in cells})
     for row in rows:
         for m in managers:
             want = cells.get((row["as_of"], m))
             # Missing cells and null sums show as 0.
-            assert row[str(m)] == pytest.approx(0.0 if want is None else want, rel=1e-12)
+            assert row[m] == pytest.approx(0.0 if want is None else want, rel=1e-12)
 
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])

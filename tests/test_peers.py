@@ -72,10 +72,10 @@ def test_running_index_cases(spark):
     from fundspark.operators.returns import running_index, series_window
     from pyspark.sql import functions as F
     cases = {
-        "plain": [1.01, 1.02, 1.03],
-        "nan": [float("nan"), 1.05],
-        "null": [None, 1.05],
-        "zero": [1.1, 0.0, 1.2],
+        "plain": [1.5, 0.8, 1.1],
+        "nan": [float("nan"), 1.2],
+        "null": [None, 1.25],
+        "zero": [2.0, 0.0, 3.0],
     }
     rows = [(k, i, D(2024, 1, 1) + dt.timedelta(i), g) for k, gs in cases.items()
             for i, g in enumerate(gs)]
@@ -91,10 +91,10 @@ def test_running_index_cases(spark):
     got = {}
     for r in out.orderBy("series", "i").collect():
         got.setdefault(r["series"], []).append(r["index"])
-    assert got["plain"] == pytest.approx([1.01, 1.0302, 1.061106])
+    assert got["plain"] == pytest.approx([1.5, 1.2, 1.32])
     assert got["nan"] == [1.0, 1.0]
-    assert got["null"] == [1.0, 1.05]
-    assert got["zero"] == [1.1, 0.0, 0.0]
+    assert got["null"] == [1.0, 1.25]
+    assert got["zero"] == [2.0, 0.0, 0.0]
 
 
 def snapshot(spark):
@@ -114,17 +114,20 @@ def request(spark, pairs):
 
 
 @pytest.mark.parametrize("pairs,expected", [
-    ([(9810, 17)], set()),
-    ([(9809, 17), (9810, 17)], {(17, "shared_target")}),
-    ([(9999, 50)], {(50, "default_of_house_fund")}),
-    ([(9999, 50), (9809, 17)], set()),
-    ([(9810, 999)], {(999, "no_retail_rows")}),
+    ([(9811, 20)], set()),
+    ([(9811, 20), (6, 20)], {(20, "shared_target")}),
+    ([(9811, 404)], {(404, "no_retail_rows")}),
 ])
 def test_override_validation(spark, pairs, expected):
     v = P.override_violations(request(spark, pairs), snapshot(spark)).collect()
     assert {(r["category_id"], r["violation"]) for r in v} == expected
 
 
+def test_fund_of_an_unlisted_category_moves(spark):
+    u = {(r["category"], r["fund_id"]) for r in P.category_override_apply(request(spark, [(8, 17)]), snapshot(spark)).collect()}
+    assert ("ACCIONARIO NACIONAL", 8) in u and ("DEUDA LARGO PLAZO", 8) not in u
+
+
 def test_override_moves_fund_and_benchmark(spark):
     mapping = request(spark, [(9810, 17)])
     u = {(r["category"], r["fund_id"], r["series"]): (r["bench_fund_id"], r["bench_series"])

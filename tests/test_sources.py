@@ -11,10 +11,10 @@ from fundspark.sources import statements as S
 
 HEADER = ";".join(f for f, _, _ in S.FILE_FIELDS)
 # Made-up statement lines in the regulator's layout.
-ROW_1 = ("1000;Admin Prueba;9809;20240115;1000000.0;PESOS;S;500000.0;A;100.0;50.0;1000.0;"
-         "1500.50;1500500.0;200;5;N;0.01;0.02;0.005;0.003;0.0;0.0;;")
-ROW_2 = ("1000;Admin Prueba;9810;20240116;2000000.0;PESOS;N;800000.0;B;200.0;100.0;2000.0;"
-         "2500.75;5001500.0;300;10;S;0.02;0.03;0.006;0.004;0.001;0.001;1.5;1.2")
+ROW_1 = ("4410;Casa Norte;7312;20220607;731.5;PROM;S;12.25;C;3.0;8.5;61.0;"
+         "11.75;716.75;17;2;N;0.4;0.15;0.07;0.02;0.0;0.9;;")
+ROW_2 = ("4410;Casa Norte;7313;20220609;98.0;EUR;N;0.0;F-1;0.0;1.5;7.0;"
+         "13.6;95.2;3;0;S;0.11;0.0;0.05;0.01;0.3;0.0;1.02;1.07")
 
 
 def write(folder, name, lines):
@@ -24,14 +24,14 @@ def write(folder, name, lines):
 
 
 def test_statement_file_scan_and_clean(spark, scratch):
-    write(scratch, "ffmm_20240115.txt", [ROW_1])
+    write(scratch, "ffmm_20220607.txt", [ROW_1])
     rows = S.statement_clean(S.read_statement_files(spark, scratch)).collect()
     assert len(rows) == 1
     r = rows[0]
-    assert r["as_of"] == dt.date(2024, 1, 15)
+    assert r["as_of"] == dt.date(2022, 6, 7)
     assert (r["has_institutional"], r["pension"]) == (True, False)
     assert (r["adj_factor"], r["dist_factor"]) == (1.0, 1.0)
-    assert r["series_key"] == "9809-A" and "manager_name" not in r.asDict()
+    assert r["series_key"] == "7312-C" and "manager_name" not in r.asDict()
 
 
 def test_folder_scan_union_and_dedup(spark, scratch):
