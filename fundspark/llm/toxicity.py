@@ -40,17 +40,17 @@ def character_runs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inner = np.ones(len(padded), bool)
     inner[ends - sizes] = False
     padded[inner] = data
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     slots, owners, hashed = [], [], padded
     for size in range(2, max(RUN_BYTES) + 1):
         hashed = hashed[:-1] * np.uint64(0x100000001B3) + padded[size - 1:] if len(hashed) else hashed
         if size in RUN_BYTES and len(hashed):
             whole = owner[size - 1:] == owner[:len(hashed)]
             mixed = hashed[whole] * np.uint64(0x9E3779B97F4A7C15)
-            slots.append((mixed >> np.uint64(44)).astype(np.int64))
+            slots.append((mixed >> np.uint64(44)).astype(np.int32))
             owners.append(owner[:len(hashed)][whole])
     if not slots:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int32), np.empty(0, np.int32)
     return np.concatenate(slots), np.concatenate(owners)
 
 
@@ -117,25 +117,23 @@ def _fit_documents(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _toxic_runs(texts: list[tuple[pa.Array, np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
+def _toxic_runs(distinct: pa.Array, codes: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Slots that mark toxic documents: greedily the run that covers most documents not yet covered."""
-    pairs = []
-    at = 0
-    for distinct, codes, n_words in texts:
-        slots, owner = character_runs(distinct)
-        order = np.argsort(owner, kind="stable")
-        slots, starts = slots[order], np.searchsorted(owner[order], np.arange(len(distinct) + 1))
-        for codes_of in np.split(codes, np.cumsum(n_words)[:-1]):
-            words = np.unique(codes_of)
-            here = np.unique(np.concatenate([slots[starts[w]:starts[w + 1]] for w in words])) if len(words) else words
-            pairs.append(here.astype(np.int64))
-            at += 1
-    in_toxic = np.bincount(np.concatenate([p for p, t in zip(pairs, toxic) if t]), minlength=SLOTS)
-    in_clean = np.bincount(np.concatenate([p for p, t in zip(pairs, toxic) if not t]), minlength=SLOTS)
+    slots, owner = character_runs(distinct)
+    order = np.argsort(owner, kind="stable")
+    slots, starts = slots[order], np.searchsorted(owner[order], np.arange(len(distinct) + 1))
+    del owner, order
+    in_clean, in_toxic, runs_of = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64), []
+    for codes_of, is_toxic in zip(np.split(codes, np.cumsum(n_words)[:-1]), toxic):
+        words = np.unique(codes_of)
+        here = np.unique(np.concatenate([slots[starts[w]:starts[w + 1]] for w in words] or [slots[:0]]))
+        (in_toxic if is_toxic else in_clean)[here] += 1
+        if is_toxic:
+            runs_of.append(here)
     # A marking run is this many times as frequent in toxic documents, and not by chance.
     lift = (in_toxic + 0.1) / toxic.sum() / ((in_clean + 0.1) / (~toxic).sum())
     strong = (lift > 5) & (in_toxic * np.log(np.maximum(lift, 1)) > np.log(SLOTS))
-    uncovered = [p[strong[p]] for p, t in zip(pairs, toxic) if t]
+    uncovered = [here[strong[here]] for here in runs_of]
     chosen: list[int] = []
     while uncovered:
         counts = np.bincount(np.concatenate(uncovered), minlength=SLOTS)
@@ -212,7 +210,7 @@ def fit_toxicity(labelled: DataFrame, toxic_rows: int = TOXIC_ROWS, clean_rows:
         texts = pa.concat_arrays(texts.chunks)
     toxic = np.arange(len(texts)) < len(sides[0])
     distinct, codes, n_words = word_codes(texts)
-    runs = _toxic_runs([(distinct, codes, n_words)], toxic)
+    runs = _toxic_runs(distinct, codes, n_words, toxic)
     slots, owner = character_runs(distinct)
     marked = np.bincount(owner, np.isin(slots, runs), len(distinct)) > 0
     labels = marked[codes] & np.repeat(toxic, n_words)
