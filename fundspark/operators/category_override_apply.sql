@@ -10,7 +10,10 @@ wanted AS (
   WHERE category IN (SELECT category FROM b)
   UNION ALL
   SELECT category, category_id, fund_id, series FROM retail
-  WHERE category_id IN (SELECT category_id FROM t)),
+  WHERE category_id IN (SELECT category_id FROM t)
+  UNION ALL
+  SELECT category, category_id, fund_id, series FROM retail
+  WHERE fund_id IN (SELECT fund_id FROM t)),
 moved AS (
   SELECT coalesce(t.category, w.category) AS category,
          coalesce(t.category_id, w.category_id) AS category_id, w.fund_id, w.series
