@@ -28,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 16
 END_ID = 1
 CACHED_WORDS = 600_000
+#: Larger slices than elsewhere: the more text at once, the fewer distinct words to look up.
+SLICE_BYTES = 8_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tasks whose last windows meet in one task of the next merge.
 MERGED_TASKS = 512
@@ -93,8 +95,11 @@ class WordEncoder:
         words = distinct.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self._learn([w for w in words if w not in self.known])
-        ids = [self.known[w] for w in words] + [np.int32(END_ID).tobytes()]
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            self._learn([word for word, found in zip(words, ids) if found is None])
+            ids = list(map(self.known.get, words))
+        ids.append(np.int32(END_ID).tobytes())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.int32)
         codes = np.insert(codes.astype(np.int64), np.cumsum(n_words), len(words))
@@ -167,7 +172,7 @@ class Packer:
 def _pack_documents(tokenizer: str, last: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(level=0)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, sizes = word_encoder(tokenizer).encode(batch.column("text"))
             ends = np.cumsum(sizes)
             for doc_id, end, size in zip(batch.column("doc_id").to_pylist(), ends, sizes):
