@@ -17,7 +17,6 @@ from fundspark.sources.macro import calendar_days
 
 # Report anchors: label and months back from the report date.
 REPORT_MONTHS = [("1M", 1), ("3M", 3), ("6M", 6), ("1Y", 12), ("3Y", 36), ("5Y", 60)]
-REPORT_PERIODS = ["1M", "3M", "6M", "YTD", "1Y", "3Y", "5Y"]
 
 
 def _as_date(d: dt.date | str) -> dt.date:

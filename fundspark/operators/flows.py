@@ -84,4 +84,6 @@ def term_lookup(history: DataFrame, terms=HOUSING_TERMS) -> DataFrame:
     """History rows of the housing funds with each fund's term in years."""
     spark = history.sparkSession
     t = literal_broadcast(spark.createDataFrame(terms, "fund_id bigint, term int"))
-    return history.join(t, "fund_id").select("fund_id", "series", "as_of", "term")
+    # The literal filter reaches the scan, so only these funds' rows are deduplicated.
+    rows = history.where(F.col("fund_id").isin([fund for fund, _ in terms]))
+    return rows.join(t, "fund_id").select("fund_id", "series", "as_of", "term")

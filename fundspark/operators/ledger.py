@@ -7,11 +7,11 @@ Money stays in the fund's own currency except in ``profit_clp``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions import exprs as X
-from fundspark.operators.returns import series_window
+from fundspark.operators.returns import per_series, series_window
 
 HOUSE_FUNDS = [9809, 9810, 9811]
 DEFAULT_CAP_DATE = "2024-04-01"
@@ -50,8 +50,15 @@ def fund_filter(history: DataFrame, funds: list[int] | None) -> DataFrame:
 def series_ledger_full(history: DataFrame, funds: list[int] | None = HOUSE_FUNDS,
                        round_nav: bool = True) -> DataFrame:
     """Series ledger with the history columns kept (input of the fund ledger)."""
-    w = series_window()
-    h = fund_filter(history, funds)
+    def ledger(h: DataFrame, w: Window) -> DataFrame:
+        return _ledger_columns(h, w, round_nav)
+
+    if funds is None:
+        return per_series(history, ledger)
+    return ledger(fund_filter(history, funds), series_window())
+
+
+def _ledger_columns(h: DataFrame, w: Window, round_nav: bool) -> DataFrame:
     h = h.withColumn("adj_assets", (F.col("units") + F.col("units_out") - F.col("units_in"))
                      * F.col("nav"))
     h = h.withColumn("expenses", F.col("expenses_subject") + F.col("expenses_exempt"))
@@ -123,13 +130,12 @@ def profit_clp(panel: DataFrame) -> DataFrame:
     The first row's change is its whole balance (a missing previous balance counts
     as 0).
     """
-    w = series_window()
     adj = F.col("nav_clp") * F.col("factor")
     p = panel.withColumn("adj_nav_clp", adj)
     p = p.withColumn("net_units", F.col("units_in") - F.col("units_out"))
     p = p.withColumn("flow_clp", F.col("net_units") * F.col("adj_nav_clp"))
     p = p.withColumn("assets_clp", F.col("units") * F.col("adj_nav_clp"))
-    prev = X.fill_nan_null(F.lag("assets_clp").over(w), 0.0)
+    prev = X.fill_nan_null("prev_assets_clp", 0.0)
     p = p.withColumn("delta_clp", F.col("assets_clp") - prev)
     p = p.withColumn("profit_clp", F.col("delta_clp") - F.col("flow_clp"))
     return p.select("fund_id", "series", "as_of", "adj_nav_clp", "net_units", "flow_clp",
@@ -138,21 +144,26 @@ def profit_clp(panel: DataFrame) -> DataFrame:
 
 def dividend_decomposition(history: DataFrame) -> DataFrame:
     """Change in assets split into flow, dividend paid and price profit."""
-    w = series_window()
     dividend = (F.col("dist_factor") - 1) * F.col("nav")
-    h = history.select(
-        "fund_id", "series", "as_of", dividend.alias("dividend"),
-        (dividend * F.col("units")).alias("paid"),
-        (F.col("net_assets") - F.lag("net_assets").over(w)).alias("delta_assets"),
-        ((F.col("units_in") - F.col("units_out")) * F.col("nav")).alias("flow"))
-    return h.withColumn("profit", F.col("delta_assets") - F.col("flow") - F.col("paid"))
+
+    def parts(h: DataFrame, w: Window) -> DataFrame:
+        return h.select(
+            "fund_id", "series", "as_of", dividend.alias("dividend"),
+            (dividend * F.col("units")).alias("paid"),
+            (F.col("net_assets") - F.lag("net_assets").over(w)).alias("delta_assets"),
+            ((F.col("units_in") - F.col("units_out")) * F.col("nav")).alias("flow"))
+
+    return (per_series(history, parts)
+            .withColumn("profit", F.col("delta_assets") - F.col("flow") - F.col("paid")))
 
 
 def implied_flow(history: DataFrame) -> DataFrame:
     """Flow implied by the change in units outstanding, next to the reported flow."""
-    w = series_window()
-    implied = (F.col("units") - F.lag("units").over(w)) * F.col("nav")
     reported = (F.col("units_in") - F.col("units_out")) * F.col("nav")
-    h = history.select("fund_id", "series", "as_of", implied.alias("implied_flow"),
-                       reported.alias("reported_flow"))
-    return h.withColumn("gap", F.col("implied_flow") - F.col("reported_flow"))
+
+    def flows(h: DataFrame, w: Window) -> DataFrame:
+        implied = (F.col("units") - F.lag("units").over(w)) * F.col("nav")
+        return h.select("fund_id", "series", "as_of", implied.alias("implied_flow"),
+                        reported.alias("reported_flow"))
+
+    return per_series(history, flows).withColumn("gap", F.col("implied_flow") - F.col("reported_flow"))

@@ -5,7 +5,9 @@ All per-series work runs on one window specification, partitioned by
 most two rows per calendar day), so after the deduplication a whole panel costs
 one shuffle by series; every chained window reuses its partitioning and sort. A
 series holds at most one row per day plus restatements, so no window partition
-grows with the number of funds or the share of one manager.
+grows with the number of funds or the share of one manager. Rows without a fund id are
+the exception: many funds share their key, so their windows hold one day each, opened by
+a copy of the last row before it.
 
 A key (fund, series, day) may carry several restated rows. They are ordered by
 value columns so that results do not depend on input order, and lookups of "the
@@ -15,11 +17,13 @@ index on a day" use the day's last row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions import exprs as X
+from fundspark.session import cut_lineage
 
 SERIES = ["fund_id", "series"]
 NO_CURRENCY = "MONEDA NO DEF."
@@ -38,6 +42,40 @@ def series_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy("as_of", *DAY_TIEBREAK)
 
 
+def day_window() -> Window:
+    """One day of a series name, for rows from ``with_openings``."""
+    return Window.partitionBy("series", "day").orderBy("as_of", *DAY_TIEBREAK)
+
+
+def with_openings(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Rows without a fund id by ``day``, each day opened by a copy of the last earlier row.
+
+    An opening row has no ``as_of`` and so sorts first in ``day_window``: a lag over one day
+    then finds what a lag over the whole series name would. Its ``carried`` columns hold
+    their last earlier value that is not null. There is one opening row per series name and day.
+    """
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct(*DAY_TIEBREAK, c)))[c].alias(c) for c in carried]
+    days = (rows.groupBy("series", F.col("as_of").alias("day"))
+            .agg(F.max(F.struct(*DAY_TIEBREAK)).alias("closing"), *latest))
+    by_day = Window.partitionBy("series").orderBy("day")  # bounded by the calendar
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    openings = (days.select("series", "day", F.lag("closing").over(by_day).alias("closing"),
+                            *(F.last(c, ignorenulls=True).over(earlier).alias(c) for c in carried))
+                .where("closing is not null").select("series", "day", "closing.*", *carried))
+    return rows.withColumn("day", F.col("as_of")).unionByName(openings, allowMissingColumns=True)
+
+
+def per_series(rows: DataFrame, derive: Callable[[DataFrame, Window], DataFrame]) -> DataFrame:
+    """``derive(rows, window)`` for the rows of every series, in time order.
+
+    ``derive`` may look at the row before; it must keep ``as_of``. Rows without a fund id are
+    checkpointed once and derived day by day, so no task holds all of them.
+    """
+    opened = with_openings(cut_lineage(rows.where("fund_id is null")))
+    return (derive(rows.where("fund_id is not null"), series_window())
+            .unionByName(derive(opened, day_window()).where("as_of is not null").drop("day")))
+
+
 def running(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -55,30 +93,29 @@ def analysis_universe(history: DataFrame, start: str = DEFAULT_START) -> DataFra
                          & F.col("currency").isNotNull() & (F.col("currency") != NO_CURRENCY))
 
 
-def running_index(growth: Column, w: Window) -> Column:
-    """Running product of growth factors.
+def running_index(growth: Column, w: Window, before: Column | None = None) -> Column:
+    """Running product of growth factors, times the product ``before`` the window if given.
 
     A null growth gives 1 on its own row and is skipped afterwards; once a NaN
     enters the product the index is 1 from then on; a zero keeps later products 0.
     """
-    return (F.when(growth.isNull(), F.lit(1.0))
-            .otherwise(F.nanvl(F.product(growth).over(running(w)), F.lit(1.0))))
+    product = F.product(growth).over(running(w))
+    if before is not None:
+        product = product * before
+    return F.when(growth.isNull(), F.lit(1.0)).otherwise(F.nanvl(product, F.lit(1.0)))
 
 
-def peso_panel(rows: DataFrame, fx: DataFrame) -> DataFrame:
-    """Statement rows in pesos with FX source, daily peso growth and return index.
-
-    ``fx`` is the long (as_of, currency, fx) table. A matched rate is used as is;
-    otherwise the last matched rate of an earlier row of the series is carried;
-    otherwise the rate is 1.
-    """
+def _with_rates(rows: DataFrame, fx: DataFrame) -> DataFrame:
+    """Rows with the rate of their currency and day, if there is one."""
     # Bounded by the calendar: at most one rate per currency code and day.
     rates = F.broadcast(fx.where(F.col("fx").isNotNull())
                         .select("as_of", "currency", F.col("fx").alias("fx_matched")))
-    w = series_window()
-    carried = F.last("fx_matched", ignorenulls=True).over(running(w))
-    p = rows.join(rates, ["currency", "as_of"], "left")
-    p = p.withColumn("fx_carried", carried)
+    return rows.join(rates, ["currency", "as_of"], "left")
+
+
+def _peso_growth(p: DataFrame, w: Window) -> DataFrame:
+    """Peso values of rows with a matched rate, and their growth since the row before in ``w``."""
+    p = p.withColumn("fx_carried", F.last("fx_matched", ignorenulls=True).over(running(w)))
     p = p.withColumn("fx", F.coalesce("fx_carried", F.lit(1.0)))
     p = p.withColumn("fx_source", F.when(F.col("fx_matched").isNotNull(), F.lit("matched"))
                      .when(F.col("fx_carried").isNotNull(), F.lit("carried"))
@@ -87,13 +124,46 @@ def peso_panel(rows: DataFrame, fx: DataFrame) -> DataFrame:
     p = p.withColumn("factor", F.col("adj_factor") * F.col("dist_factor"))
     prev = F.lag("nav_clp").over(w)
     p = p.withColumn("prev_nav_clp", prev)
+    assets = F.col("units") * (F.col("nav_clp") * F.col("factor"))
+    p = p.withColumn("prev_assets_clp", F.lag(assets).over(w))
     g = F.col("prev_nav_clp")
     p = p.withColumn("growth_clp", F.when(g.isNull() | (g == 0), F.lit(1.0))
                      .otherwise(F.col("nav_clp") * F.col("factor") / g))
-    p = p.withColumn("index", running_index(F.col("growth_clp"), w))
     return p.withColumn("last_of_day", last_of_day(w)).drop("fx_matched", "fx_carried")
 
 
+def peso_panel(rows: DataFrame, fx: DataFrame) -> DataFrame:
+    """Statement rows in pesos with FX source, daily peso growth and return index.
+
+    ``fx`` is the long (as_of, currency, fx) table. A matched rate is used as is;
+    otherwise the last matched rate of an earlier row of the series is carried;
+    otherwise the rate is 1. Rows without a fund id meet in one task per series name
+    here; ``whole_panel`` gives the same result for histories that hold many of them.
+    """
+    w = series_window()
+    return _peso_growth(_with_rates(rows, fx), w).withColumn("index", running_index(F.col("growth_clp"), w))
+
+
+def whole_panel(rows: DataFrame, fx: DataFrame) -> DataFrame:
+    """``peso_panel`` of a whole history, with the rows without a fund id taken day by day.
+
+    Those rows are checkpointed once. The index of a day goes on from the product of all
+    growth before it, which comes from a table of one row per series name and day.
+    """
+    w = day_window()
+    unknown = cut_lineage(_with_rates(rows.where("fund_id is null"), fx))
+    daily = _peso_growth(with_openings(unknown, ["fx_matched"]), w).where("as_of is not null")
+    totals = (daily.groupBy(F.col("series").alias("of_series"), F.col("day").alias("of_day"))
+              .agg(F.product("growth_clp").alias("total")))
+    earlier = Window.partitionBy("of_series").orderBy("of_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("of_series", "of_day",
+                           F.coalesce(F.product("total").over(earlier), F.lit(1.0)).alias("before"))
+    indexed = (daily.join(before, F.expr("series <=> of_series and day = of_day"))
+               .withColumn("index", running_index(F.col("growth_clp"), w, F.col("before")))
+               .drop("day", "of_series", "of_day", "before"))
+    return peso_panel(rows.where("fund_id is not null"), fx).unionByName(indexed)
+
+
 PANEL_COLUMNS = ["fund_id", "series", "as_of", "currency", "fx", "fx_source", "nav_clp",
                  "factor", "growth_clp", "index"]
 
@@ -145,9 +215,14 @@ def latest_day(rows: DataFrame) -> dt.date | None:
 def return_to_latest(panel: DataFrame, latest: dt.date) -> DataFrame:
     """For every row of a series with a row on ``latest``: index(latest) / index - 1."""
     w = Window.partitionBy(*SERIES)
-    on_latest = F.max(F.when((F.col("as_of") == F.lit(latest)) & F.col("last_of_day"),
-                             F.col("index"))).over(w)
-    p = panel.withColumn("latest_index", on_latest).where(F.col("latest_index").isNotNull())
+    is_latest = (F.col("as_of") == F.lit(latest)) & F.col("last_of_day")
+    known = (panel.where("fund_id is not null")
+             .withColumn("latest_index", F.max(F.when(is_latest, F.col("index"))).over(w)))
+    # Rows without a fund id are too many for one window; their latest row per series name is joined.
+    unknown = panel.where("fund_id is null")
+    ends = unknown.where(is_latest).select(F.col("series").alias("of_series"), F.col("index").alias("latest_index"))
+    joined = unknown.join(ends, F.expr("series <=> of_series")).drop("of_series")
+    p = known.unionByName(joined).where(F.col("latest_index").isNotNull())
     return p.withColumn("ret", X.float_div("latest_index", "index") - 1)
 
 

@@ -272,7 +272,7 @@ def analysis_universe(spark: SparkSession, folder: str, start: str = R.DEFAULT_S
 
 
 def panel(spark: SparkSession, folder: str, start: str = R.DEFAULT_START) -> DataFrame:
-    return R.peso_panel(R.analysis_universe(history(spark, folder), start), fx(spark, folder))
+    return R.whole_panel(R.analysis_universe(history(spark, folder), start), fx(spark, folder))
 
 
 def peso_panel(spark: SparkSession, folder: str, start: str = R.DEFAULT_START) -> DataFrame:

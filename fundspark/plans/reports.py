@@ -157,17 +157,6 @@ def retirement_extract(history: DataFrame, macro: DataFrame, out: str | None = N
     return navs, uf
 
 
-def return_table(history: DataFrame, fx: DataFrame, latest_statement_day: dt.date,
-                 start: str = R.DEFAULT_START) -> DataFrame:
-    """Return to the latest day at each matrix anchor, with cross-sectional statistics."""
-    spark = history.sparkSession
-    rows = R.analysis_universe(history, start)
-    latest = R.latest_day(rows)  # the panel keeps every day of its rows
-    anchored = R.anchor_returns(R.return_to_latest(R.peso_panel(rows, fx), latest),
-                                C.matrix_anchors(spark, latest_statement_day))
-    return R.return_table(cut_lineage(anchored))
-
-
 def months_between(first: str, last: str) -> list[dt.date]:
     """First days of every month from ``first`` to ``last`` (``yyyy-MM``), inclusive."""
     y, m = map(int, first.split("-")[:2])

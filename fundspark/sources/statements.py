@@ -56,9 +56,6 @@ CLEAN_COLUMNS = [
     "series_key",
 ]
 
-SERIES_KEYS = ["fund_id", "series"]
-STATEMENT_KEY = ["fund_id", "series", "as_of"]
-
 # A landed file is a statement file when its name matches this and it is not a stub.
 STATEMENT_FILE_PATTERN = r"^ffmm.*\.txt$"
 MIN_FILE_BYTES = 1000
