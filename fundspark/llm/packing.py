@@ -9,13 +9,12 @@ within each task and then over all tasks, so only the last sequence of a collect
 from __future__ import annotations
 
 import os
-import string
-import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +26,15 @@ from fundspark.tables import read_table
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 16
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_PARTS = 600_000
 #: Larger slices than elsewhere: the more text at once, the fewer distinct words to look up.
 SLICE_BYTES = 8_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tasks whose last windows meet in one task of the next merge.
 MERGED_TASKS = 512
-PIECES = ("doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long, "
+PIECES = ("doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "finished boolean")
-_ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.list_(pa.int32())),
+_ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
                     ("finished", pa.bool_())])
 
@@ -43,9 +42,10 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.li
 class WordEncoder:
     """Token ids of texts from a tokenizer that never joins words over white space.
 
-    Each distinct word is encoded once and remembered, up to a fixed number of words. Most are a
-    run of letters with punctuation behind it, which such a tokenizer encodes apart; runs of
-    letters are encoded in one call, and their ids part after each token that ends a word.
+    Each distinct word is looked up once per slice of texts. Punctuation behind a letter is a
+    token of its own for such a tokenizer, so words part there and the parts are remembered, up to
+    a fixed number. Runs of letters are encoded in one call, and their ids part after each token
+    that ends a word.
     """
 
     def __init__(self, path: str) -> None:
@@ -57,56 +57,62 @@ class WordEncoder:
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _one_by_one(self, words: list[str]) -> None:
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.int32).tobytes()
+    def _one_by_one(self, parts: list[str]) -> None:
+        for at in range(0, len(parts), 10_000):
+            some = parts[at:at + 10_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, np.int32).tobytes()
 
-    def _letter_runs(self, words: list[str]) -> None:
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.int32)
+    def _letter_runs(self, parts: list[str]) -> None:
+        for at in range(0, len(parts), 10_000):
+            some = parts[at:at + 10_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.int32)
             cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
-            if len(cuts) != len(part):      # some letter became two words when normalised
-                self._one_by_one(part)
+            if len(cuts) != len(some):      # some letter became two words when normalised
+                self._one_by_one(some)
                 continue
             data, begin = ids.tobytes(), 0
-            for word, end in zip(part, cuts.tolist()):
-                self.known[word] = data[begin:end]
+            for part, end in zip(some, cuts.tolist()):
+                self.known[part] = data[begin:end]
                 begin = end
 
-    def _learn(self, words: list[str]) -> None:
-        split = []
-        for word in words:
-            body = word.rstrip(string.punctuation)
-            if not body or not body[-1].isalpha() or "<|" in word:
-                body = word
-            split.append((word, body.lower() if body.isascii() and "<|" not in body else body, word[len(body):]))
-        parts = {part for _, body, tail in split for part in (body, tail) if part and part not in self.known}
-        self._letter_runs([p for p in parts if p.isalpha()])
-        self._one_by_one([p for p in parts if not p.isalpha()])
-        for word, body, tail in split:
-            self.known[word] = self.known[body] + self.known[tail] if tail else self.known[body]
+    def _lists(self, parts: list[str]) -> pa.ListArray:
+        """The ids of each part of a word."""
+        if len(self.known) > CACHED_PARTS:
+            self.known.clear()
+        new = [part for part in parts if part not in self.known]
+        self._letter_runs([part for part in new if part.isalpha()])
+        self._one_by_one([part for part in new if not part.isalpha()])
+        ids = [self.known[part] for part in parts]
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each, and the number of ids per text."""
-        distinct, codes, n_words = word_codes(texts)
-        words = distinct.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            self._learn([word for word, found in zip(words, ids) if found is None])
-            ids = list(map(self.known.get, words))
-        ids.append(np.int32(END_ID).tobytes())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.int32)
-        codes = np.insert(codes.astype(np.int64), np.cumsum(n_words), len(words))
-        lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        where = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - lengths), lengths) + np.arange(ends[-1])
-        return flat[where], np.diff(np.append(0, ends[np.cumsum(n_words + 1) - 1]))
+        words, codes, n_words = word_codes(texts)
+        # Names of special tokens count as they are written; other words are encoded in lower case.
+        special = pc.match_substring(words, "<|")
+        words = pc.if_else(special, words, pc.ascii_lower(words))
+        split = pc.extract_regex(words, r"(?s)^(?P<body>.*\pL)(?P<tail>[[:punct:]]+)$")
+        apart = pc.and_not(split.is_valid(), special)
+        body = pc.if_else(apart, pc.struct_field(split, "body").cast(words.type), words).dictionary_encode()
+        tail = pc.struct_field(split, "tail").cast(words.type).filter(apart).dictionary_encode()
+        parts = self._lists(body.dictionary.to_pylist() + tail.dictionary.to_pylist())
+        # A word with a tail is the two parts in a row, and the end of a text is a word behind all others.
+        apart = apart.to_numpy(zero_copy_only=False)
+        n_parts = 1 + apart.astype(np.int32)
+        last = np.cumsum(n_parts)
+        of_word = np.empty(last[-1] if len(last) else 0, np.int32)
+        of_word[last - n_parts] = body.indices.to_numpy()
+        of_word[last[apart] - 1] = tail.indices.to_numpy() + len(body.dictionary)
+        spelled = parts.take(pa.array(of_word))
+        ends = spelled.offsets.to_numpy()[np.append(0, last)]
+        ids = np.append(spelled.flatten().to_numpy(), np.int32(END_ID))
+        by_word = pa.ListArray.from_arrays(np.append(ends, len(ids)).astype(np.int32), ids)
+        codes = np.insert(codes, np.cumsum(n_words), len(words))
+        found = by_word.take(pa.array(codes))
+        stops = found.offsets.to_numpy()[np.cumsum(n_words + 1)]
+        return found.flatten().to_numpy(), np.diff(np.append(0, stops))
 
 
 @lru_cache(maxsize=1)
@@ -161,12 +167,9 @@ class Packer:
 
     def batch(self) -> pa.RecordBatch:
         columns = list(zip(*self.rows)) or [()] * len(_ARROW)
-        sizes = np.fromiter(map(len, columns[2]), np.int64, len(self.rows))
-        ids = np.concatenate(columns[2]) if self.rows else np.empty(0, np.int32)
-        arrays = [pa.array(c, f.type) for c, f in zip(columns, _ARROW) if f.name != "ids"]
-        arrays.insert(2, pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids))
+        columns[2] = [ids.astype("<u4").tobytes() for ids in columns[2]]
         self.rows = []
-        return pa.RecordBatch.from_arrays(arrays, schema=_ARROW)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
 
 
 def _pack_documents(tokenizer: str, last: bool):
@@ -187,10 +190,9 @@ def _merge_pieces(level: int, last: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(level, windows=1)
         for batch in batches:
-            ids = batch.column("ids")
-            for at, (doc_id, start, total) in enumerate(zip(*(batch.column(c).to_pylist()
-                                                              for c in ("doc_id", "start", "doc_tokens")))):
-                packer.add(doc_id, start, ids[at].values.to_numpy(), total)
+            for doc_id, start, ids, total in zip(*(batch.column(c).to_pylist()
+                                                   for c in ("doc_id", "start", "ids", "doc_tokens"))):
+                packer.add(doc_id, start, np.frombuffer(ids, "<u4"), total)
             yield packer.batch()
         packer.close(last)
         yield packer.batch()
@@ -201,7 +203,8 @@ def packed_sequences(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Pieces of the documents (doc_id, text) in packed sequences of at most 2048 tokens.
 
     ``doc_id, start, ids, doc_tokens, sequence_id, offset``: the ids of one piece, where it
-    begins in its document and in its sequence, and the number of ids of the document. A
+    begins in its document and in its sequence, and the number of ids of the document. ``ids`` holds
+    little-endian unsigned 32-bit numbers, as ``numpy.frombuffer(ids, "<u4")`` reads them. A
     document ends with id 1; a null or empty text is that id alone. Each id lies in exactly one
     piece, and the pieces of a sequence follow each other without a gap. ``tokenizer`` is the
     path of a tokenizer file that every executor can read. Rows that share a doc_id are packed
@@ -219,21 +222,10 @@ def packed_sequences(docs: DataFrame, tokenizer: str) -> DataFrame:
     return done.drop("finished")
 
 
-def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("ids")
-        flat, at = ids.flatten().to_numpy().astype("<u4"), np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
-        sums = [zlib.crc32(flat[a:b].tobytes()) for a, b in zip(at[:-1], at[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(at), pa.int64()),
-             pa.array(sums, pa.int64()), *(batch.column(c) for c in ("doc_tokens", "sequence_id", "offset"))],
-            names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-
-
 def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with ``length`` and ``ids_crc32`` (over little-endian 32-bit ids) for their ids."""
-    return pieces.mapInArrow(_checksums, "doc_id long, start long, length long, ids_crc32 long, "
-                                         "doc_tokens long, sequence_id long, offset long")
+    """The pieces with ``length`` (number of ids) and ``ids_crc32`` in place of their ids."""
+    return pieces.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:

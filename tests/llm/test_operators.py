@@ -12,6 +12,10 @@ from fundspark.llm import chat, language, line_windows, mixing, near_duplicates,
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "word"), (5, "word"), (6, "<\\turn </turn> \U0001F600 é " * 3)]
 
+#: Words whose parts a tokenizer could join or part in unexpected ways.
+SPELLINGS = ["A.", "<|endoftext|> x.", "<|ENDOFTEXT|>.", "it's. DON'T!!", "E\u0301. \u00c9.", "\u0130stanbul. \u03a3\u0391\u03a3. \u00df!",
+             "12a. a1. ...", "\u6f22\u5b57\u3002ok.", "'s 're.'s ab'S.", "x<|. y|>.", "a\u00a0b. c\u2003d,"]
+
 
 def made_up_text(rng, n, letters="abcdefgh"):
     return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
@@ -111,14 +115,15 @@ def test_packing_keeps_every_token_once(docs, tokenizer):
     from tokenizers import Tokenizer
     plain, rng = Tokenizer.from_file(tokenizer), random.Random(4)
     rows = ODD + [(10 + i, made_up_text(rng, rng.choice([3, 200, 1500])) + "'s END.") for i in range(30)]
+    rows += enumerate(SPELLINGS, 100)
     pieces = packing.packed_sequences(docs(rows).repartition(3), tokenizer).collect()
     for doc_id, text in rows:
         mine = sorted((p for p in pieces if p["doc_id"] == doc_id), key=lambda p: p["start"])
-        ids = [i for p in mine for i in p["ids"]]
+        ids = np.frombuffer(b"".join(p["ids"] for p in mine), "<u4").tolist()
         assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
     sequences = collections.defaultdict(list)
     for p in pieces:
-        sequences[p["sequence_id"]].append((p["offset"], len(p["ids"])))
+        sequences[p["sequence_id"]].append((p["offset"], len(p["ids"]) // 4))
     sizes = []
     for parts in sequences.values():
         at = 0
