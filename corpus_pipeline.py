@@ -26,9 +26,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand elsewhere already; those with nothing left go."""
-    cleaned = without_repeated_passages(docs).where(
-        (F.size("removed_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    n_chars = F.when(F.size("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text"))
+    whole = (F.size("removed_lines") == 0) & (F.col("removed_words") == 0)
+    cleaned = without_repeated_passages(docs).where(whole | F.col("text").rlike(r"[^ \t-\r]"))
+    n_chars = F.when(whole, F.col("n_chars")).otherwise(F.length("text"))
     return cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

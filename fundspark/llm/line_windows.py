@@ -1,5 +1,8 @@
 """Removal of passages that repeat across documents, by overlapping three-line windows.
 
+Short lines repeat as a passage only together; passages of 50 words or more also repeat inside
+lines or over other line breaks, and are then found word by word (``fundspark.llm.passages``).
+
 Every run of three consecutive lines with words is hashed. The first place of a window over
 the whole collection (smallest doc_id, then line) stays; at each later place its lines are
 marked, and the marks of overlapping windows merge into one removed passage.
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.llm.passages import without_repeated_words
 from fundspark.tables import read_table
 
 
@@ -41,11 +45,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list(F.sequence("begin", "last")))).alias("repeated"))
 
 
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with later copies of repeated passages cut from ``text``.
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with later copies of repeated lines cut from ``text``.
 
-    Adds ``removed_lines``, the sorted numbers of the removed lines (empty if none). A passage
-    repeats if three consecutive lines with words, compared exactly, occur at more than one
+    Adds ``removed_lines``, the sorted numbers of the removed lines (empty if none). Lines
+    repeat if three consecutive lines with words, compared exactly, occur at more than one
     place; blank lines between them go with them. Documents with fewer than three such lines,
     and null texts, stay as they are. Rows that share a doc_id count as one document. A column
     of the same name as an added one is replaced.
@@ -60,6 +64,15 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
             .drop("repeated"))
 
 
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with later copies of repeated passages cut from ``text``.
+
+    First whole lines go (``removed_lines``, see ``without_repeated_lines``), then passages of
+    50 words or more in what is left (``removed_words``, see ``without_repeated_words``).
+    """
+    return without_repeated_words(without_repeated_lines(docs))
+
+
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its text after the removal of repeated passages."""
     docs = read_table(spark, folder, "documents")

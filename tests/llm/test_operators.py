@@ -181,6 +181,28 @@ def test_repeated_passages_stay_once(docs):
     assert got == dict(rows) | {11: "own end", 12: "x\nx\nx"}
 
 
+def test_long_passages_repeat_however_lines_break(docs):
+    rng = random.Random(5)
+    own = iter(made_up_text(rng, 10000).split())
+
+    def new(n):
+        return [next(own) for _ in range(n)]
+    long, short, parts = new(50), new(49), new(90)
+    rows = ODD + [
+        (10, " ".join(new(30) + long + new(3))), (11, "a\n" + "\n".join(long) + " b"), (12, "c " + "  ".join(long) + "\n\nd"),
+        (13, " ".join(long)), (20, " ".join(short + new(9))), (21, " ".join(new(9) + short)),
+        (30, " ".join(parts[:60] + new(5))), (31, " ".join(new(5) + parts)), (32, " ".join(["c"] + parts + ["d"])),
+        (40, "again " * 300), (50, " ".join(["e"] + long[:20] + ["f"] + long[20:])), (None, " ".join(parts + ["g"])), (None, "h")]
+    got = line_windows.without_repeated_passages(docs(rows)).collect()
+    kept = {r["doc_id"]: r["text"] for r in got if r["doc_id"] is not None}
+    rest = dict(rows) | {11: "a\nb", 12: "c\n\nd", 13: "", 40: " ".join(["again"] * 50)}
+    assert len(got) == len(rows)
+    assert {i: kept[i] for i in kept if i not in (30, 31, 32)} == {i: rest[i] for i in kept if i not in (30, 31, 32)}
+    windows = collections.Counter(tuple(w[i:i + 50]) for r in got for w in [(r["text"] or "").split()] for i in range(len(w) - 49))
+    assert max(windows.values()) == 1
+    assert set(parts) <= {w for r in got for w in (r["text"] or "").split()}
+
+
 def test_mix_reaches_capped_targets(docs):
     rng = random.Random(8)
     rows = [(i, made_up_text(rng, rng.randint(0, 40)), None, s) for i, s in enumerate(["big"] * 90 + ["a"] * 5 + [None] * 9 + ["c"] * 9)]
