@@ -10,38 +10,44 @@ marked, and the marks of overlapping windows merge into one removed passage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm.passages import without_repeated_words
+from fundspark.llm.passages import split_by_match, without_repeated_words
+from fundspark.llm.store import stored
 from fundspark.tables import read_table
 
 
+def _digest() -> Column:
+    """Tells texts apart that share a doc_id."""
+    return F.unhex(F.md5("text"))
+
+
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last, window``: line numbers and 128-bit hash of each three-line window."""
+    """``doc_id, digest, first, last, window``: line numbers and 128-bit hash of each three-line window."""
     numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
     worded = F.filter(numbered, lambda x: x["line"].rlike(r"[^ \t-\r]"))
-    lines = docs.select("doc_id", worded.alias("lines")).where(F.size("lines") >= 3)
+    lines = docs.select("doc_id", _digest().alias("digest"), worded.alias("lines")).where(F.size("lines") >= 3)
     n = F.size("lines")
     threes = F.arrays_zip(F.slice("lines", 1, n - 2).alias("x"), F.slice("lines", 2, n - 2).alias("y"),
                           F.slice("lines", 3, n - 2).alias("z"))
-    return (lines.select("doc_id", F.explode(threes).alias("w"))
-            .select("doc_id", F.col("w.x.at").alias("first"), F.col("w.z.at").alias("last"),
+    return (lines.select("doc_id", "digest", F.explode(threes).alias("w"))
+            .select("doc_id", "digest", F.col("w.x.at").alias("first"), F.col("w.z.at").alias("last"),
                     F.unhex(F.md5(F.concat_ws("\n", "w.x.line", "w.y.line", "w.z.line"))).alias("window")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, repeated``: numbers of the lines (from 0) covered by later places of a window."""
+    """``doc_id, digest, repeated``: numbers of the lines (from 0) covered by later places of a window."""
     windows = line_windows(docs)
     firsts = (windows.groupBy("window")
-              .agg(F.min(F.struct("doc_id", "first", "last")).alias("kept"), F.count("*").alias("places"))
+              .agg(F.min(F.struct("doc_id", "digest", "first", "last")).alias("kept"), F.count("*").alias("places"))
               .where("places > 1").select("window", "kept"))
-    same_doc = F.col("doc_id") == F.col("kept.doc_id")
+    same_doc = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("digest") == F.col("kept.digest"))
     # Lines of the kept place stay even where a later place of the same window overlaps it.
     begin = F.when(same_doc, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
     later = (windows.join(firsts, "window").where(~(same_doc & (F.col("first") == F.col("kept.first"))))
-             .select("doc_id", begin.alias("begin"), "last").where("begin <= last"))
-    return later.groupBy("doc_id").agg(
+             .select("doc_id", "digest", begin.alias("begin"), "last").where("begin <= last"))
+    return later.groupBy("doc_id", "digest").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("begin", "last")))).alias("repeated"))
 
 
@@ -51,17 +57,23 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Adds ``removed_lines``, the sorted numbers of the removed lines (empty if none). Lines
     repeat if three consecutive lines with words, compared exactly, occur at more than one
     place; blank lines between them go with them. Documents with fewer than three such lines,
-    and null texts, stay as they are. Rows that share a doc_id count as one document. A column
-    of the same name as an added one is replaced.
+    and null texts, stay as they are. Rows that share a doc_id are documents of their own
+    if their texts differ, and so are rows without one; rows equal in both count as one document.
+    A column of the same name as an added one is replaced.
     """
     keep = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), "repeated")
     # One-element arrays bind the split lines once for all positions.
     rebuilt = F.transform(F.array(F.split("text", "\n")),
                           lambda lines: F.concat_ws("\n", F.transform(keep, lambda at: F.get(lines, at))))[0]
-    return (docs.drop("removed_lines", "repeated").join(repeated_lines(docs), "doc_id", "left")
+    found = stored(repeated_lines(docs), "repeated-lines")
+    some, others = split_by_match(docs.drop("removed_lines", "repeated").withColumn("digest", _digest()), found, "doc_id", "digest")
+    found = found.withColumnsRenamed({"doc_id": "found_id", "digest": "found_digest"})
+    same_doc = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest"))
+    return (some.join(found, same_doc, "left")
             .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(rebuilt))
             .withColumn("removed_lines", F.coalesce(F.array_sort("repeated"), F.array().cast("array<int>")))
-            .drop("repeated"))
+            .drop("repeated", "found_id", "found_digest")
+            .unionByName(others.withColumn("removed_lines", F.array().cast("array<int>"))).drop("digest"))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -95,14 +95,12 @@ def _whole_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array((at - begins[text_of[at]]).astype(np.int32))], names=["one", "two", "doc_id", "row", "at"])
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(BUCKETS)).cast("int"))
-
-
-def _split(numbered: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may be in ``found`` and those that are not, so the texts of the latter need no shuffle."""
-    rows, buckets = _with_bucket(numbered), F.broadcast(_with_bucket(found).select("bucket").distinct())
-    return tuple(rows.join(buckets, "bucket", how).drop("bucket") for how in ("left_semi", "left_anti"))
+def split_by_match(rows: DataFrame, found: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in ``found`` and those whose are not, so the texts of the latter need no shuffle."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    buckets = F.broadcast(found.select(bucket.alias("bucket")).distinct())
+    return tuple(rows.withColumn("bucket", bucket).join(buckets, "bucket", how).drop("bucket")
+                 for how in ("left_semi", "left_anti"))
 
 
 def repeated_words(numbered: DataFrame) -> DataFrame:
@@ -115,7 +113,7 @@ def repeated_words(numbered: DataFrame) -> DataFrame:
     shared = stored(anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     wanted = stored(anchors.join(shared, "anchor").groupBy("row").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")
     id_type = numbered.schema["doc_id"].dataType.simpleString()
-    candidates, _ = _split(numbered.select("doc_id", "row", "text"), wanted)
+    candidates, _ = split_by_match(numbered.select("doc_id", "row", "text"), wanted, "row")
     windows = stored(candidates.join(wanted, "row")
                      .mapInArrow(_whole_windows, f"one long, two long, doc_id {id_type}, row long, at int"), "windows")
     firsts = stored(windows.groupBy("one", "two")
@@ -164,7 +162,7 @@ def without_repeated_words(docs: DataFrame) -> DataFrame:
     """
     numbered = stored(docs.drop("removed_words").withColumn("row", F.monotonically_increasing_id()), "numbered")
     cuts = stored(repeated_words(numbered), "cuts")
-    some, others = _split(numbered, cuts)
+    some, others = split_by_match(numbered, cuts, "row")
     some = some.join(cuts, "row", "left").withColumn("cut", _cut("text", "begins", "ends"))
     return (some.withColumns({"text": F.col("cut.text"), "removed_words": F.col("cut.removed_words")})
             .drop("row", "begins", "ends", "cut")

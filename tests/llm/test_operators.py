@@ -181,6 +181,14 @@ def test_repeated_passages_stay_once(docs):
     assert got == dict(rows) | {11: "own end", 12: "x\nx\nx"}
 
 
+def test_lines_stay_in_other_texts_of_the_same_id(docs):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "own\nlines\nstay\nhere"), (None, "e\nf\ng"), (None, "e\nf\ng\nh")]
+    got = line_windows.without_repeated_passages(docs(rows)).collect()
+    texts = collections.Counter(r["text"] for r in got)
+    assert texts["a\nb\nc"] == texts["d"] == texts["own\nlines\nstay\nhere"] == 1
+    assert " ".join(texts).count("e\nf\ng") == 1 and len(got) == 5
+
+
 def test_long_passages_repeat_however_lines_break(docs):
     rng = random.Random(5)
     own = iter(made_up_text(rng, 10000).split())
