@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from fundspark.llm.store import with_ids
 from fundspark.llm.words import word_count
 from fundspark.tables import read_table
 
@@ -83,7 +84,9 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the columns of ``docs`` with one row per repetition, cut ones included.
 
     A document that the mix leaves out has no row. Documents without words are left out.
+    Documents without a doc_id get one.
     """
+    docs = with_ids(docs)
     plan = mix_plan(docs, seed).where("taken > 0").select("doc_id", "copies", "part").distinct()
     # Splitting before the white space that ends a word keeps the text's own spacing.
     opening = F.array_join(F.slice(F.split("text", r"(?<=[^ \t-\r])(?=[ \t-\r])"), 1, F.col("part").cast("int")), "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundspark.session import work_folder
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id in every row: rows without one get ids of their own, from the lowest long on.
+
+    These rows are stored, so that an id stays the same however often the result is read.
+    """
+    nameless = docs.where("doc_id is null").withColumn("doc_id", F.lit(-2 ** 63) + F.monotonically_increasing_id())
+    return docs.where("doc_id is not null").unionByName(stored(nameless, "nameless"))

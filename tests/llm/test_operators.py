@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fundspark.llm import chat, language, line_windows, mixing, near_duplicates, neighbours, packing, quality, toxicity
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "word"), (5, "word"), (6, "<\\turn </turn> \U0001F600 é " * 3)]
@@ -211,6 +212,17 @@ def test_long_passages_repeat_however_lines_break(docs):
     assert set(parts) <= {w for r in got for w in (r["text"] or "").split()}
 
 
+def test_documents_without_id_pass_every_stage(spark, docs):
+    rng = random.Random(9)
+    rows = [(None if i < 3 else i, made_up_text(rng, 40, "abcd" if i % 2 else "wxyz"), "ab" if i % 2 else "wx", "s") for i in range(20)]
+    table = docs(rows)
+    texts = {r[1] for r in rows}
+    known = corpus_pipeline.known_language(spark, table, "")
+    assert {r["text"] for r in known.collect()} == texts
+    assert {r["text"] for r in corpus_pipeline.distinct_documents(spark, table, "").collect()} == texts
+    assert sorted(r["text"] for r in mixing.mixed_documents(table).collect()) == sorted(texts)
+
+
 def test_mix_reaches_capped_targets(docs):
     rng = random.Random(8)
     rows = [(i, made_up_text(rng, rng.randint(0, 40)), None, s) for i, s in enumerate(["big"] * 90 + ["a"] * 5 + [None] * 9 + ["c"] * 9)]
