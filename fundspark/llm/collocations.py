@@ -206,6 +206,8 @@ def frequent_stripes(texts: DataFrame, least: int = LEAST_COUNT, max_words: int
         level = stored(merged.select("lang", "prefix", entries.alias("e")).where("size(e) > 0")
                        .select("lang", "prefix", F.col("e.words").alias("words"), F.col("e.counts").alias("counts")), "stripes")
         levels.append(level)
+        if known:
+            known.destroy()
         if size < max_words:
             known = slot_filter(level.select("lang", "prefix", "words").mapInArrow(_phrase_slots, "phrase long"), "phrase")
     return reduce(DataFrame.unionByName, levels), totals

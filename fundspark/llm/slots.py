@@ -12,12 +12,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Number of slots; a filter takes an eighth of it in bytes (32 MB).
-SLOTS = 1 << 28
+#: Number of slots; a filter takes an eighth of it in bytes (4 MB).
+SLOTS = 1 << 25
 
 
 def slot_filter(hashes: DataFrame, column: str) -> Broadcast:
-    """The filter of the hashes in a long column, for ``may_hold``. At most SLOTS / 64 rows reach the driver."""
+    """The filter of the hashes in a long column, for ``may_hold``. At most SLOTS / 64 rows reach the driver.
+
+    Destroy the filter once the tables made with it are stored.
+    """
     slot = F.col(column).bitwiseAND(F.lit(SLOTS - 1))
     words = (hashes.groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits"))).toArrow()
