@@ -33,9 +33,10 @@ SUBSUMED_PERCENT = 100
 SCORE = "cast(1000 as decimal(4)) * cast(a as decimal(17)) * cast(n as decimal(17)) div (cast(l as decimal(19)) * cast(r as decimal(19)))"
 SLICE_BYTES = 16_000_000
 #: Parts of a stripe, by following word, so that the stripe of a very common prefix never meets in one task.
-SEGMENTS = {1: 4096, 2: 16}
-OTHER_SEGMENTS = 4
+SEGMENTS = {1: 4096, 2: 2}
 STRIPES = "lang string, prefix string, segment int, words array<string>, counts array<long>"
+#: On their way to be merged, words are joined by spaces and counts are packed as 32-bit numbers.
+PACKED_STRIPES = "lang string, prefix string, segment int, words string, counts binary"
 
 #: Kind of each byte: 0 in a word, 1 between words, 2 between pieces of text.
 KIND = np.zeros(256, np.uint8)
@@ -89,7 +90,7 @@ def _open_phrases(words: Words, langs: pa.Array, lang: np.ndarray, size: int, bi
 
 def _stripes(size: int, known: Broadcast | None):
     """Count the last words of phrases of ``size`` words by the words before them."""
-    segments = SEGMENTS.get(size, OTHER_SEGMENTS)
+    segments = SEGMENTS.get(size, 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
@@ -109,24 +110,34 @@ def _stripes(size: int, known: Broadcast | None):
             order = np.lexsort([segment, before])
             first, before, last, segment, counts = (v[order] for v in (first, before, last, segment, counts))
             new = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(segment) != 0)))
-            offsets, head = pa.array(np.append(new, len(first)).astype(np.int32)), first[new]
+            offsets, head = np.append(new, len(first)).astype(np.int32), first[new]
+            followers = pa.ListArray.from_arrays(pa.array(offsets), words.distinct.take(pa.array(last)).cast(pa.string()))
             prefixes = [words.distinct.take(pa.array(words.codes[head + k])) for k in range(size - 1)]
             space = pa.scalar(" ", pa.large_string())
             yield pa.RecordBatch.from_arrays([
                 langs.take(pa.array(lang[words.text[head]])).cast(pa.string()),
                 (pc.binary_join_element_wise(*prefixes, space) if prefixes else pa.repeat("", len(head))).cast(pa.string()),
                 pa.array(segment[new].astype(np.int32)),
-                pa.ListArray.from_arrays(offsets, words.distinct.take(pa.array(last)).cast(pa.string())),
-                pa.ListArray.from_arrays(offsets, pa.array(counts))], names=["lang", "prefix", "segment", "words", "counts"])
+                pc.binary_join(followers, " "),
+                pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(4 * offsets), pa.py_buffer(counts.astype("<i4"))])], names=["lang", "prefix", "segment", "words", "counts"])
     return run
 
 
+def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    *keys, words, counts = batch.columns
+    offsets = np.frombuffer(counts.buffers()[1], np.int32)[counts.offset:counts.offset + len(counts) + 1]
+    numbers = np.frombuffer(counts.buffers()[2], "<i4", (offsets[-1] - offsets[0]) // 4, offsets[0]).astype(np.int64)
+    return pa.RecordBatch.from_arrays([*keys, pc.split_pattern(words, " "), pa.ListArray.from_arrays(
+        pa.array((offsets - offsets[0]) // 4), pa.array(numbers))], names=batch.schema.names)
+
+
 def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of stripes with equal keys, which follow each other."""
     keys, held = ["lang", "prefix", "segment"], None
     for batch in batches:
         if not batch.num_rows:
             continue
+        batch = _unpacked(batch)
         table = pa.Table.from_batches([batch] if held is None else [held, batch.cast(held.schema)]).combine_chunks()
         new = np.zeros(len(table), bool)
         for key in keys:
@@ -197,7 +208,7 @@ def frequent_stripes(texts: DataFrame, least: int = LEAST_COUNT, max_words: int
     for size in range(1, max_words + 1):
         if size == 3:
             texts = stored(texts.mapInArrow(_frequent_runs(known), "lang string, text string"), "frequent-runs")
-        merged = (texts.mapInArrow(_stripes(size, known), STRIPES).repartition("lang", "prefix", "segment")
+        merged = (texts.mapInArrow(_stripes(size, known), PACKED_STRIPES).repartition("lang", "prefix", "segment")
                   .sortWithinPartitions("lang", "prefix", "segment").mapInArrow(_merged, STRIPES))
         if size == 1:
             merged = stored(merged, "words")
