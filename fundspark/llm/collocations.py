@@ -31,7 +31,7 @@ MAX_WORDS, LEAST_COUNT, TOP_PHRASES = 5, 100, 2000
 SUBSUMED_PERCENT = 100
 #: Exact for counts of up to 17 digits.
 SCORE = "cast(1000 as decimal(4)) * cast(a as decimal(17)) * cast(n as decimal(17)) div (cast(l as decimal(19)) * cast(r as decimal(19)))"
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 10_000_000
 #: Parts of a stripe, by following word, so that the stripe of a very common prefix never meets in one task.
 SEGMENTS = {1: 4096, 2: 2}
 STRIPES = "lang string, prefix string, segment int, words array<string>, counts array<long>"
