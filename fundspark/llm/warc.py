@@ -31,6 +31,7 @@ SCHEMA = ("record_id string, record_type string, target_uri string, date string,
 MANIFEST = "_files.json"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads below this size are stored again rather than referred to.
+COMPRESSION = 4
 MIN_REVISIT_BYTES = 1000
 BATCH_BYTES = 8_000_000
 
@@ -155,18 +156,20 @@ class WrittenFile(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
+    """Writes each record as a gzip member of its own, so that records can be read one by one."""
+
     def __init__(self, path: str) -> None:
         self.path = path
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
         store, root = _located(self.path)
         store.create_dir(root)
-        name = f"part-{uuid.uuid4().hex}.warc"
-        with store.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
+        name = f"part-{uuid.uuid4().hex}.warc.gz"
+        with store.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as out:
             for batch in iterator:
                 for at in range(0, batch.num_rows, 200):
                     for row in batch.slice(at, 200).to_pylist():
-                        out.write(record_bytes(row))
+                        out.write(gzip.compress(record_bytes(row), COMPRESSION))
         return WrittenFile(name)
 
     def commit(self, messages: list[WrittenFile | None]) -> None:
