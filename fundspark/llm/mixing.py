@@ -63,7 +63,7 @@ def mix_plan(docs: DataFrame, seed: int = 0, max_epochs: int = MAX_EPOCHS,
     sources = slots.groupBy("key", "source").agg(F.sum("slot_size").alias("source_size"))
     targets = (source_targets(sources, max_epochs, weights)
                .withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
-               .withColumn("epochs", F.coalesce(F.floor(F.round("target") / F.col("source_size")), F.lit(0)))
+               .withColumn("epochs", F.coalesce(F.floor(F.try_divide(F.round("target"), F.col("source_size"))), F.lit(0)))
                .withColumn("rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size")))
     earlier_slots = W.partitionBy("key").orderBy("slot").rowsBetween(W.unboundedPreceding, -1)
     starts = (slots.select("key", "slot", F.coalesce(F.sum("slot_size").over(earlier_slots), F.lit(0)).alias("start"))
