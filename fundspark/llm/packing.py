@@ -26,7 +26,7 @@ from fundspark.tables import read_table
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 16
 END_ID = 1
-CACHED_PARTS = 600_000
+CACHED_PARTS = 300_000
 #: Larger slices than elsewhere: the more text at once, the fewer distinct words to look up.
 SLICE_BYTES = 8_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -117,7 +117,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
+    """The encoder of this Python worker. Its words are forgotten after each task."""
     return WordEncoder(path)
 
 
@@ -181,6 +181,8 @@ def _pack_documents(tokenizer: str, last: bool):
             for doc_id, end, size in zip(batch.column("doc_id").to_pylist(), ends, sizes):
                 packer.add(doc_id, 0, ids[end - size:end].copy(), int(size))
             yield packer.batch()
+        # A worker is used again by later tasks of any kind, which need its memory.
+        word_encoder(tokenizer).known.clear()
         packer.close(last)
         yield packer.batch()
     return run
