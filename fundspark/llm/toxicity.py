@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.llm.store import stored
 from fundspark.llm.words import labelled_sample, text_slices, utf8, word_codes
 from fundspark.tables import read_table
 
@@ -267,10 +268,23 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS) -> DataFrame:
+    """``doc_id, text, toxic`` of at most the given rows of each class, those with the smallest hash of doc_id.
+
+    Only ids are compared and sorted; the texts of the chosen rows are then read by a join with that
+    bounded list. Labels without a text are passed over.
+    """
+    filled = docs.where("text is not null").select("doc_id").distinct()
+    known = labels.select("doc_id", "toxic").join(filled, "doc_id", "left_semi")
+    one, two = (known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+                for toxic, rows in ((1, toxic_rows), (0, clean_rows)))
+    return docs.select("doc_id", "text").join(F.broadcast(stored(one.unionByName(two), "labelled")), "doc_id")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of those that are not held out."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, labels))
     return (toxicity(docs, model).withColumn("held_out", held_out(F.col("doc_id")))
             .select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "spans"))

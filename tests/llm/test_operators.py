@@ -247,3 +247,18 @@ def test_mix_reaches_capped_targets(docs):
     mixed = mixing.mixed_documents(docs(rows))
     assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
     assert sorted(map(tuple, mixing.mix_plan(docs(rows)).collect()), key=str) == sorted(map(tuple, plan), key=str)
+
+
+def test_source_without_words_gets_nothing(docs):
+    rows = [(1, "one two three", "en", "a"), (2, None, "en", "b"), (3, "  ", "en", "b")]
+    got = {r["doc_id"]: (r["source_size"], r["taken"]) for r in mixing.mix_plan(docs(rows)).collect()}
+    assert got == {1: (3, 3), 2: (0, 0), 3: (0, 0)}
+    assert [r["doc_id"] for r in mixing.mixed_documents(docs(rows)).collect()] == [1]
+
+
+def test_labelled_texts_pass_over_labels_without_text(spark, docs):
+    table = docs([(i, None if i % 3 == 0 else f"text {i}") for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    got = toxicity.labelled_texts(table, labels, toxic_rows=5, clean_rows=100).collect()
+    assert sum(r["toxic"] for r in got) == 5
+    assert {r["doc_id"] for r in got if not r["toxic"]} == {i for i in range(0, 60, 2) if i % 3}
