@@ -236,3 +236,36 @@ def peer_report_grid(summary: DataFrame) -> DataFrame:
     cells = [F.max(F.when(F.col("period") == p, F.col("value"))).alias(c)
              for p, c in GRID_PERIODS]
     return long.groupBy("category", "metric").agg(*cells)
+
+
+#: Categories of the cost report, each with the house fund that investors would compare.
+COST_CATEGORIES = {"BALANCEADO CONSERVADOR": 9810, "DEUDA CORTO PLAZO NACIONAL": 9810, "BALANCEADO MODERADO": 9809,
+                   "BALANCEADO AGRESIVO": 9811}
+
+
+def cost_members(latest: DataFrame, categories: dict[str, int] = COST_CATEGORIES) -> DataFrame:
+    """Distinct retail series of the cost categories, with each category's house fund."""
+    house = X.recode("category", {c: str(fund) for c, fund in categories.items()})
+    return (retail_rows(latest).where(F.col("category").isin(list(categories)) & F.col("fund_id").isNotNull() & F.col("series").isNotNull())
+            .select("category", "fund_id", "series", house.cast("bigint").alias("house_fund_id")).distinct())
+
+
+def peer_cost_report(daily_costs: DataFrame, members: DataFrame, anchor, report_date) -> DataFrame:
+    """Mean yearly cost of each member series after ``anchor`` up to ``report_date``, next to its peers and house fund.
+
+    ``daily_costs`` has cost_annual (percent) per series and day; infinite values are left out.
+    ``cost_rank`` 1 is the cheapest of its category. The house fund's cost is that of its series 'B', listed or not.
+    """
+    cost = F.col("cost_annual")
+    inside = (F.col("as_of") > F.lit(anchor)) & (F.col("as_of") <= F.lit(report_date)) & (F.abs(cost) < float("inf"))
+    means = daily_costs.where(inside).groupBy("fund_id", "series").agg(F.count("*").alias("days"), F.avg(cost).alias("annual_cost"))
+    # Each mean is used for its own row and, for series 'B' of a house fund, as the house cost of others.
+    roles = (members.select("category", "fund_id", "series", "house_fund_id", F.lit(True).alias("is_member"))
+             .unionByName(members.select("category", F.col("house_fund_id").alias("fund_id"), F.lit(BENCH_SERIES).alias("series"),
+                                         "house_fund_id", F.lit(False).alias("is_member")).distinct()))
+    group = Window.partitionBy("category")
+    rows = (means.join(broadcast_if_small(roles), ["fund_id", "series"])
+            .withColumn("house_cost", F.max(F.when(~F.col("is_member"), F.col("annual_cost"))).over(group)).where("is_member"))
+    return rows.select("category", "fund_id", "series", F.lit(report_date).alias("report_date"), "days", "annual_cost",
+                       F.rank().over(group.orderBy("annual_cost")).cast("int").alias("cost_rank"),
+                       F.avg("annual_cost").over(group).alias("peer_mean"), "house_fund_id", "house_cost")

@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from fundspark import tables as TB
 from fundspark.functions import exprs as X
+from fundspark.functions.joins import broadcast_if_small
 from fundspark.operators import calendars as C
 from fundspark.operators import directory as D
 from fundspark.operators import flows as FL
+from fundspark.operators import investors as I
 from fundspark.operators import ledger as L
+from fundspark.operators import managers as MG
 from fundspark.operators import peers as P
 from fundspark.operators import returns as R
+from fundspark.operators import risk as RISK
 from fundspark.plans import reports as RP
 from fundspark.session import cut_lineage, work_folder
 from fundspark.sources import categories as CAT
+from fundspark.sources import current as CUR
 from fundspark.sources import history as H
 from fundspark.sources import macro as M
 from fundspark.sources import registry as REG
@@ -80,7 +85,7 @@ def _today(spark: SparkSession, folder: str, today) -> dt.date:
 
 
 def current_snapshot(spark: SparkSession, folder: str, today=None) -> DataFrame:
-    return CAT.latest_snapshot(snapshots(spark, folder), _today(spark, folder, today))
+    return CAT.latest_snapshot(snapshots(spark, folder), _today(spark, folder, today), TB.read_table(spark, folder, TB.CATEGORY_DOCS))
 
 
 def universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -545,3 +550,79 @@ def retirement_extract(spark: SparkSession, folder: str) -> DataFrame:
 def uf_extract(spark: SparkSession, folder: str) -> DataFrame:
     _, uf = RP.retirement_extract(history(spark, folder), macro(spark, folder))
     return uf
+
+
+# ---- the valid statement of each day, and reports from it -------------------------
+
+def _landed(spark: SparkSession, folder: str, known_at=None, only: DataFrame | None = None) -> DataFrame:
+    """Landed rows as known at ``known_at``; ``only`` names the (fund_id, series) to read."""
+    raw = raw_lines(spark, folder)
+    if only is not None:
+        raw = raw.join(broadcast_if_small(only), ["fund_id", "series"], "left_semi")
+    return CUR.landed_rows(raw, TB.read_table(spark, folder, TB.LANDED_FILES), known_at)
+
+
+def current_history(spark: SparkSession, folder: str, known_at: str | None = None) -> DataFrame:
+    """One valid row per series and day; lines without a key are stored in a table apart."""
+    rows = _landed(spark, folder, known_at)
+    RP.write_table(CUR.keyless_rows(rows), f"{work_folder(spark, 'current-history')}/keyless")
+    return CUR.current_rows(rows)
+
+
+def _current_panel(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    rows = CUR.current_rows(_landed(spark, folder, only=only))
+    return R.peso_panel(R.analysis_universe(rows), fx(spark, folder))
+
+
+def _periods(spark: SparkSession, folder: str, input_date) -> list[tuple[str, dt.date, dt.date]]:
+    return RISK.period_days(C.report_anchors(spark, _input_dates(spark, folder, input_date)))
+
+
+def _last_year(spark: SparkSession, folder: str, input_date) -> tuple[dt.date, dt.date]:
+    """Anchor and report date of the period of one year."""
+    return next((anchor, report) for period, anchor, report in _periods(spark, folder, input_date) if period == "1Y")
+
+
+def peer_risk_report(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
+    """Volatility and greatest fall of each retail series next to its category peers."""
+    peers = universe(spark, folder)
+    growths = RISK.daily_growths(_current_panel(spark, folder, peers.select("fund_id", "series").distinct()))
+    return RISK.peer_risk_report(RISK.series_risk(growths, _periods(spark, folder, input_date)), peers)
+
+
+def category_fit(spark: SparkSession, folder: str, input_date: str | None = None, funds=L.HOUSE_FUNDS) -> DataFrame:
+    """How closely each house fund follows the mean return of every category."""
+    growths = RISK.daily_growths(_current_panel(spark, folder))
+    return RISK.category_fit(growths, current_snapshot(spark, folder), *_last_year(spark, folder, input_date), funds)
+
+
+def investor_returns(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
+    """What investors earned on their money, next to the return that the series reports."""
+    panel_ = _current_panel(spark, folder)
+    return I.investor_returns(panel_, RISK.daily_growths(panel_), _periods(spark, folder, input_date))
+
+
+def manager_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets, net flow and market share of each manager per category and month."""
+    return MG.manager_market_share(_current_panel(spark, folder), current_snapshot(spark, folder))
+
+
+def peer_cost_report(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
+    """Yearly cost of each retail series next to its peers and the house fund."""
+    members = P.cost_members(current_snapshot(spark, folder))
+    house = members.select(F.col("house_fund_id").alias("fund_id"), F.lit(P.BENCH_SERIES).alias("series"))
+    rows = CUR.current_rows(_landed(spark, folder, only=members.select("fund_id", "series").unionByName(house).distinct()))
+    costs = L.cost_ratios(L.series_ledger_full(rows, None), ["fund_id", "series", "as_of"])
+    return P.peer_cost_report(costs, members, *_last_year(spark, folder, input_date))
+
+
+def category_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Series that entered, left or moved between categories from one snapshot to the next."""
+    return CAT.category_changes(TB.read_table(spark, folder, TB.CATEGORY_DOCS))
+
+
+def manager_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One name per manager, stored as a table to join to the history."""
+    out = f"{work_folder(spark, 'managers')}/names"
+    RP.write_table(MG.manager_names(raw_lines(spark, folder)), out)
+    return spark.read.parquet(out)

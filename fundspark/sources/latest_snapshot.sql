@@ -9,4 +9,4 @@ t AS (SELECT max(as_of) AS today FROM ({clean}) c)
 SELECT snapshot_id, category, category_id, fund_id, series, investor_type,
        date_trunc('month', snapshot_ts) = date_trunc('month', today) AS is_fresh
 FROM snap, t
-WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM snap)
+WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM stamp)

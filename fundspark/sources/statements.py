@@ -8,6 +8,8 @@ landed line is accounted for exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,8 +87,8 @@ def raw_from_file_frame(raw: DataFrame) -> DataFrame:
                       F.col("_metadata.file_path").alias("source_file"))
 
 
-def statement_clean(raw: DataFrame) -> DataFrame:
-    """Typed statement rows of the lines whose statement day parses.
+def statement_clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed statement rows of the lines whose statement day parses, with the raw columns to ``keep``.
 
     Flags map ``S``/``N`` to true/false (anything else is null), missing factors
     become 1, ``series_key`` is ``fund-series`` and the manager name and file path
@@ -102,7 +104,7 @@ def statement_clean(raw: DataFrame) -> DataFrame:
                 "fee_variable", "expenses_subject", "expenses_exempt", "commission_in",
                 "commission_out", X.null_to_one("adj_factor").alias("adj_factor"),
                 X.null_to_one("dist_factor").alias("dist_factor"),
-                X.series_key("fund_id", "series").alias("series_key")))
+                X.series_key("fund_id", "series").alias("series_key"), *keep))
 
 
 def statement_rejects(raw: DataFrame) -> DataFrame:
@@ -128,8 +130,8 @@ def history_rows(clean: DataFrame) -> DataFrame:
     return clean.distinct()
 
 
-def landing_file_screen(landed: DataFrame) -> DataFrame:
-    """Manifest of landed files with a ``usable`` flag; nothing is deleted.
+def landing_file_screen(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Manifest of landed files with a ``usable`` flag and the columns to ``keep``; nothing is deleted.
 
     A file is usable when its name is ``ffmm*.txt`` (case-sensitive) and it holds at
     least 1,000 bytes; ``reason`` is ``ok``, ``name`` or ``small``.
@@ -141,7 +143,7 @@ def landing_file_screen(landed: DataFrame) -> DataFrame:
         "file_id", "path", "length",
         (name_ok & size_ok).alias("usable"),
         F.when(~name_ok, F.lit("name")).when(~size_ok, F.lit("small"))
-        .otherwise(F.lit("ok")).alias("reason"))
+        .otherwise(F.lit("ok")).alias("reason"), *keep)
 
 
 def usable_lines(raw: DataFrame, landed: DataFrame) -> DataFrame:
