@@ -91,6 +91,8 @@ SQL_FILES = {
     "category_name_lookup": ("fundspark.operators", "category_name_lookup"),
     "date_functions": ("fundspark.functions", "date_functions"),
     "numeric_functions": ("fundspark.functions", "numeric_functions"),
+    "current_history": ("fundspark.sources", "current_history"),
+    "manager_names": ("fundspark.operators", "manager_names"),
     "string_functions": ("fundspark.functions", "string_functions"),
 }
 
