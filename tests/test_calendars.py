@@ -13,10 +13,10 @@ def days_df(spark, days, col="as_of"):
 
 
 def test_calendar_inclusive_and_guarded(spark):
-    assert C.calendar(spark, "2024-01-01", "2024-01-05").count() == 5
-    assert C.calendar(spark, "2024-01-01", "2024-01-01").count() == 1
+    assert C.calendar(spark, "2023-02-25", "2023-03-02").count() == 6
+    assert C.calendar(spark, "2023-07-09", "2023-07-09").count() == 1
     with pytest.raises(ValueError):
-        C.calendar(spark, "2024-01-05", "2024-01-01")
+        C.calendar(spark, "2023-07-10", "2023-07-09")
 
 
 def islands(spark, days, **kw):

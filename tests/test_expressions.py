@@ -17,8 +17,8 @@ def test_flag_mapping_is_case_sensitive(spark):
 
 
 def test_null_factor_means_one(spark):
-    df = spark.createDataFrame([(1.5,), (None,), (2.0,)], "c double")
-    assert values(df.select(X.null_to_one("c").alias("v"))) == [1.5, 1.0, 2.0]
+    df = spark.createDataFrame([(None,), (0.875,), (1.04,), (None,)], "c double")
+    assert values(df.select(X.null_to_one("c").alias("v"))) == [1.0, 0.875, 1.04, 1.0]
 
 
 def test_fill_nan_and_null(spark):
@@ -49,8 +49,8 @@ def test_day_first_parse_accepts_unpadded(spark):
 
 
 @pytest.mark.parametrize("d,n,expected", [
-    ("2024-03-31", 1, "2024-02-29"), ("2023-03-31", 1, "2023-02-28"),
-    ("2024-01-15", 1, "2023-12-15"),
+    ("2020-08-31", 6, "2020-02-29"), ("2019-07-30", 5, "2019-02-28"),
+    ("2021-10-31", 11, "2020-11-30"), ("2022-02-10", 14, "2020-12-10"),
 ])
 def test_months_back_clamps(spark, d, n, expected):
     df = spark.createDataFrame([(dt.date.fromisoformat(d),)], "d date")
@@ -58,15 +58,15 @@ def test_months_back_clamps(spark, d, n, expected):
 
 
 def test_year_and_month_ends(spark):
-    days = [dt.date(2024, 1, 1), dt.date(2024, 12, 31), dt.date(2024, 3, 1), dt.date(2024, 1, 15),
-            dt.date(2024, 2, 29)]
+    days = [dt.date(2019, 5, 7), dt.date(2020, 3, 30), dt.date(2021, 8, 20), dt.date(2018, 1, 31),
+            dt.date(2016, 2, 29)]
     df = spark.createDataFrame([(d,) for d in days], "d date")
     r = df.select(X.prev_year_end("d").alias("y"), X.prev_month_end("d").alias("m"),
                   X.years_back("d", 1).alias("b"), X.day_first_text("d").alias("t")).collect()
-    assert [x["y"] for x in r[:2]] == [dt.date(2023, 12, 31)] * 2
-    assert r[2]["m"] == dt.date(2024, 2, 29) and r[3]["m"] == dt.date(2023, 12, 31)
-    assert r[4]["b"] == dt.date(2023, 2, 28)
-    assert r[0]["t"] == "01/01/2024"
+    assert [x["y"] for x in r[:2]] == [dt.date(2018, 12, 31), dt.date(2019, 12, 31)]
+    assert r[2]["m"] == dt.date(2021, 7, 31) and r[3]["m"] == dt.date(2017, 12, 31)
+    assert r[4]["b"] == dt.date(2015, 2, 28)
+    assert r[0]["t"] == "07/05/2019"
 
 
 def test_same_month_is_false_for_null(spark):
