@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.llm.graph import components
+from fundspark.llm.slots import may_hold, slot_filter
 from fundspark.llm.words import mix, string_hashes, text_slices, word_codes
 from fundspark.llm.store import stored
 from fundspark.tables import read_table
@@ -125,6 +126,24 @@ def signatures(docs: DataFrame) -> DataFrame:
                   .mapInArrow(_sign, SIGNATURE_SCHEMA), "signatures")
 
 
+def _bucket_texts(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """Stored shingles of the texts that share a bucket, so that joins move no others.
+
+    A filter of fixed size picks them; the few others that it lets through meet no pair.
+    """
+    bits = slot_filter(members.select(F.xxhash64("id").alias("hash")).distinct(), "hash")
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy().view(np.uint64)
+            yield batch.select(["doc_id", "shingles"]).filter(pa.array(may_hold(bits.value, hashes)))
+
+    texts = stored(signed.select("doc_id", "shingles", F.xxhash64("doc_id").alias("hash"))
+                   .mapInArrow(pick, "doc_id long, shingles array<int>"), "bucket-texts")
+    bits.destroy()
+    return texts
+
+
 def _overlapping(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle multisets overlap by ``similarity`` or more."""
     left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -183,8 +202,11 @@ def _remaining_links(members: DataFrame, roots: DataFrame, shingles: DataFrame,
     """
     rooted = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("root", F.coalesce("root", "id")))
-    open_buckets = (rooted.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                    .where("low < high").select("band", "key"))
+    # Near copies meet in many bands; buckets with the same members are compared once.
+    same = [F.count("*").alias("size"), *(F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2))]
+    open_buckets = (rooted.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), *same)
+                    .where("low < high").groupBy("size", "members_1", "members_2")
+                    .agg(F.min(F.struct("band", "key")).alias("bucket")).select("bucket.*"))
     left = stored(rooted.join(open_buckets, ["band", "key"]), "open-buckets")
     small = left.where(F.col("n") <= BLOCK_TEXTS // 2)
     pairs = (small.select("band", "key", F.col("id").alias("a"), F.col("root").alias("root_a"))
@@ -219,8 +241,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     keys = texts.select("id", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keys.join(shared, ["band", "key"]), "bucket-members")
-    links = stored(_overlapping(_hub_pairs(members), worded, similarity), "links")
-    more = _remaining_links(members, components(links), worded, similarity)
+    shingles = _bucket_texts(worded, members)
+    links = stored(_overlapping(_hub_pairs(members), shingles, similarity), "links")
+    more = _remaining_links(members, components(links), shingles, similarity)
     roots = components(links.unionByName(more))
     classes = (texts.select("digest", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .select("digest", F.coalesce("root", "id").alias("class_id")))
