@@ -25,6 +25,7 @@ from fundspark.operators import managers as MG
 from fundspark.operators import peers as P
 from fundspark.operators import returns as R
 from fundspark.operators import risk as RISK
+from fundspark.plans import monthly as MO
 from fundspark.plans import reports as RP
 from fundspark.session import cut_lineage, work_folder
 from fundspark.sources import categories as CAT
@@ -569,8 +570,8 @@ def current_history(spark: SparkSession, folder: str, known_at: str | None = Non
     return CUR.current_rows(rows)
 
 
-def _current_panel(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    rows = CUR.current_rows(_landed(spark, folder, only=only))
+def _current_panel(spark: SparkSession, folder: str) -> DataFrame:
+    rows = CUR.current_rows(_landed(spark, folder))
     return R.peso_panel(R.analysis_universe(rows), fx(spark, folder))
 
 
@@ -578,22 +579,17 @@ def _periods(spark: SparkSession, folder: str, input_date) -> list[tuple[str, dt
     return RISK.period_days(C.report_anchors(spark, _input_dates(spark, folder, input_date)))
 
 
-def _last_year(spark: SparkSession, folder: str, input_date) -> tuple[dt.date, dt.date]:
-    """Anchor and report date of the period of one year."""
-    return next((anchor, report) for period, anchor, report in _periods(spark, folder, input_date) if period == "1Y")
-
-
 def peer_risk_report(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
     """Volatility and greatest fall of each retail series next to its category peers."""
     peers = universe(spark, folder)
-    growths = RISK.daily_growths(_current_panel(spark, folder, peers.select("fund_id", "series").distinct()))
-    return RISK.peer_risk_report(RISK.series_risk(growths, _periods(spark, folder, input_date)), peers)
+    rows = CUR.current_rows(_landed(spark, folder, only=peers.select("fund_id", "series").distinct()))
+    return MO.risk_report(rows, fx(spark, folder), peers, _periods(spark, folder, input_date))
 
 
 def category_fit(spark: SparkSession, folder: str, input_date: str | None = None, funds=L.HOUSE_FUNDS) -> DataFrame:
     """How closely each house fund follows the mean return of every category."""
     growths = RISK.daily_growths(_current_panel(spark, folder))
-    return RISK.category_fit(growths, current_snapshot(spark, folder), *_last_year(spark, folder, input_date), funds)
+    return RISK.category_fit(growths, current_snapshot(spark, folder), *MO.year_of(_periods(spark, folder, input_date)), funds)
 
 
 def investor_returns(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
@@ -610,10 +606,15 @@ def manager_market_share(spark: SparkSession, folder: str) -> DataFrame:
 def peer_cost_report(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
     """Yearly cost of each retail series next to its peers and the house fund."""
     members = P.cost_members(current_snapshot(spark, folder))
-    house = members.select(F.col("house_fund_id").alias("fund_id"), F.lit(P.BENCH_SERIES).alias("series"))
-    rows = CUR.current_rows(_landed(spark, folder, only=members.select("fund_id", "series").unionByName(house).distinct()))
-    costs = L.cost_ratios(L.series_ledger_full(rows, None), ["fund_id", "series", "as_of"])
-    return P.peer_cost_report(costs, members, *_last_year(spark, folder, input_date))
+    rows = CUR.current_rows(_landed(spark, folder, only=MO.cost_series(members)))
+    return MO.cost_report(rows, members, _periods(spark, folder, input_date))
+
+
+def monthly_run(spark: SparkSession, folder: str, input_date: str | None = None, store: str | None = None) -> DataFrame:
+    """Load what has landed into ``store``, publish the peer reports from it and return the sheet of the house funds."""
+    return MO.monthly_run(raw_lines(spark, folder), TB.read_table(spark, folder, TB.LANDED_FILES), macro(spark, folder),
+                          current_snapshot(spark, folder), _periods(spark, folder, input_date),
+                          store or work_folder(spark, "monthly"))
 
 
 def category_changes(spark: SparkSession, folder: str) -> DataFrame:
