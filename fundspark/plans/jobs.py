@@ -17,8 +17,10 @@ from fundspark import tables as TB
 from fundspark.functions import exprs as X
 from fundspark.functions.joins import broadcast_if_small
 from fundspark.operators import calendars as C
+from fundspark.operators import checks as CH
 from fundspark.operators import directory as D
 from fundspark.operators import flows as FL
+from fundspark.operators import holders as HO
 from fundspark.operators import investors as I
 from fundspark.operators import ledger as L
 from fundspark.operators import managers as MG
@@ -598,6 +600,26 @@ def investor_returns(spark: SparkSession, folder: str, input_date: str | None =
     return I.investor_returns(panel_, RISK.daily_growths(panel_), _periods(spark, folder, input_date))
 
 
+def holding_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and how badly, holders of each series lost money after inflation."""
+    return HO.holding_periods(RISK.daily_growths(_current_panel(spark, folder)), macro(spark, folder))
+
+
+def redemption_stress(spark: SparkSession, folder: str, lengths=HO.REDEMPTION_DAYS) -> DataFrame:
+    """Greatest net redemptions of each fund within a day, a week and 30 days, as a share of its assets."""
+    return HO.redemption_stress(_current_panel(spark, folder), lengths)
+
+
+def statement_checks(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Statements that contradict themselves or the day before, counted per series and rule.
+
+    The failing rows themselves go to the table ``failing_rows`` in ``store``.
+    """
+    checked = cut_lineage(CH.checked_rows(CUR.current_rows(_landed(spark, folder))))
+    RP.write_table(CH.failing_rows(checked), f"{store or work_folder(spark, 'statement-checks')}/failing_rows")
+    return CH.statement_checks(checked)
+
+
 def manager_market_share(spark: SparkSession, folder: str) -> DataFrame:
     """Assets, net flow and market share of each manager per category and month."""
     return MG.manager_market_share(_current_panel(spark, folder), current_snapshot(spark, folder))
