@@ -250,15 +250,20 @@ def cost_members(latest: DataFrame, categories: dict[str, int] = COST_CATEGORIES
             .select("category", "fund_id", "series", house.cast("bigint").alias("house_fund_id")).distinct())
 
 
+def annual_costs(daily_costs: DataFrame, anchor, report_date) -> DataFrame:
+    """Mean yearly cost of each series after ``anchor`` up to ``report_date``, without infinite values."""
+    cost = F.col("cost_annual")
+    inside = (F.col("as_of") > F.lit(anchor)) & (F.col("as_of") <= F.lit(report_date)) & (F.abs(cost) < float("inf"))
+    return daily_costs.where(inside).groupBy("fund_id", "series").agg(F.count("*").alias("days"), F.avg(cost).alias("annual_cost"))
+
+
 def peer_cost_report(daily_costs: DataFrame, members: DataFrame, anchor, report_date) -> DataFrame:
     """Mean yearly cost of each member series after ``anchor`` up to ``report_date``, next to its peers and house fund.
 
     ``daily_costs`` has cost_annual (percent) per series and day; infinite values are left out.
     ``cost_rank`` 1 is the cheapest of its category. The house fund's cost is that of its series 'B', listed or not.
     """
-    cost = F.col("cost_annual")
-    inside = (F.col("as_of") > F.lit(anchor)) & (F.col("as_of") <= F.lit(report_date)) & (F.abs(cost) < float("inf"))
-    means = daily_costs.where(inside).groupBy("fund_id", "series").agg(F.count("*").alias("days"), F.avg(cost).alias("annual_cost"))
+    means = annual_costs(daily_costs, anchor, report_date)
     # Each mean is used for its own row and, for series 'B' of a house fund, as the house cost of others.
     roles = (members.select("category", "fund_id", "series", "house_fund_id", F.lit(True).alias("is_member"))
              .unionByName(members.select("category", F.col("house_fund_id").alias("fund_id"), F.lit(BENCH_SERIES).alias("series"),

@@ -27,6 +27,7 @@ from fundspark.operators import managers as MG
 from fundspark.operators import peers as P
 from fundspark.operators import returns as R
 from fundspark.operators import risk as RISK
+from fundspark.operators import twins as TW
 from fundspark.plans import monthly as MO
 from fundspark.plans import reports as RP
 from fundspark.session import cut_lineage, work_folder
@@ -632,6 +633,16 @@ def peer_cost_report(spark: SparkSession, folder: str, input_date: str | None =
     return MO.cost_report(rows, members, _periods(spark, folder, input_date))
 
 
+def cheaper_twins(spark: SparkSession, folder: str, input_date: str | None = None, min_days: int = TW.MIN_DAYS) -> DataFrame:
+    """For each retail series the cheaper one of its category that moves most like it."""
+    members = P.retail_rows(current_snapshot(spark, folder)).select("category", "fund_id", "series").dropna().distinct()
+    rows = CUR.current_rows(_landed(spark, folder, only=members.select("fund_id", "series").distinct()))
+    year = MO.year_of(_periods(spark, folder, input_date))
+    growths = RISK.daily_growths(R.peso_panel(R.analysis_universe(rows), fx(spark, folder)))
+    costs = L.cost_ratios(L.series_ledger_full(rows, None), ["fund_id", "series", "as_of"])
+    return TW.cheaper_twins(RISK.one_day_growths(growths, *year), P.annual_costs(costs, *year), members, min_days)
+
+
 def monthly_run(spark: SparkSession, folder: str, input_date: str | None = None, store: str | None = None) -> DataFrame:
     """Load what has landed into ``store``, publish the peer reports from it and return the sheet of the house funds."""
     return MO.monthly_run(raw_lines(spark, folder), TB.read_table(spark, folder, TB.LANDED_FILES), macro(spark, folder),
