@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm.passages import split_by_match, without_repeated_words
-from fundspark.llm.store import stored
+from fundspark.llm.passages import without_repeated_words
+from fundspark.llm.store import beside_others, split_by_match, stored
 from fundspark.tables import read_table
 
 
@@ -81,8 +81,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     First whole lines go (``removed_lines``, see ``without_repeated_lines``), then passages of
     50 words or more in what is left (``removed_words``, see ``without_repeated_words``).
+    Other columns may have any name; those named like the two added ones are replaced.
     """
-    return without_repeated_words(without_repeated_lines(docs))
+    return beside_others(docs, ("doc_id", "text"), lambda own: without_repeated_words(without_repeated_lines(own)))
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:

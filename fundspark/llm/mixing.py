@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from fundspark.llm.store import with_ids
+from fundspark.llm.store import keyed
 from fundspark.llm.words import word_count
 from fundspark.tables import read_table
 
@@ -84,18 +84,19 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the columns of ``docs`` with one row per repetition, cut ones included.
 
     A document that the mix leaves out has no row. Documents without words are left out.
-    Documents without a doc_id get one.
+    Documents without a doc_id get one. Rows that share one are mixed each for itself, also if
+    they are equal. Other columns may have any name.
     """
-    docs = with_ids(docs)
-    plan = mix_plan(docs, seed).where("taken > 0").select("doc_id", "copies", "part").distinct()
+    rows = keyed(docs)
+    plan = mix_plan(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source"), seed).where("taken > 0")
+    rows = rows.join(plan.select(F.col("doc_id").alias("row"), "copies", "part"), "row")
     # Splitting before the white space that ends a word keeps the text's own spacing.
-    opening = F.array_join(F.slice(F.split("text", r"(?<=[^ \t-\r])(?=[ \t-\r])"), 1, F.col("part").cast("int")), "")
-    rows = docs.join(plan, "doc_id")
-    whole = rows.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("copies")))).where("copies > 0")
-    cut = rows.where("part > 0").withColumn("text", opening)
+    opening = F.array_join(F.slice(F.split("doc.text", r"(?<=[^ \t-\r])(?=[ \t-\r])"), 1, F.col("part").cast("int")), "")
+    whole = rows.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    cut = rows.where("part > 0").select(F.col("doc").withField("text", opening).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.select(docs.columns).unionByName(cut.select(docs.columns))
+    return whole.unionByName(cut)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -233,7 +233,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     similarity ``similarity`` or more; texts are compared in lower case. Equal texts are one
     node of that graph, so their copies are never paired. A text of fewer than five words has
     one shingle. Documents without any word (null, empty, blank) each form their own class.
-    ``is_copy`` marks all but the first document of a class. Other columns are ignored.
+    ``is_copy`` marks all but the first document of a class. Other columns are ignored. Texts that
+    share a doc_id fall into one class; ``store.keyed`` tells such rows apart, and gives ids to rows
+    without one, which must not be null here.
     """
     signed = signatures(docs)
     worded = signed.where(F.size("bands") > 0)

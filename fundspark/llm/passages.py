@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundspark.llm.near_duplicates import bag
-from fundspark.llm.store import stored
+from fundspark.llm.store import split_by_match, stored
 from fundspark.llm.words import mix, string_hashes, text_slices, word_codes
 
 PASSAGE_WORDS, ANCHOR_WORDS = 50, 19
 #: Anchors to choose from in a window; a power of two.
 CHOICES = PASSAGE_WORDS - ANCHOR_WORDS + 1
-#: Rows are looked up by this many buckets before their texts are shuffled.
-BUCKETS = 1 << 18
 WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -95,14 +93,6 @@ def _whole_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array((at - begins[text_of[at]]).astype(np.int32))], names=["one", "two", "doc_id", "row", "at"])
 
 
-def split_by_match(rows: DataFrame, found: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys may be in ``found`` and those whose are not, so the texts of the latter need no shuffle."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-    buckets = F.broadcast(found.select(bucket.alias("bucket")).distinct())
-    return tuple(rows.withColumn("bucket", bucket).join(buckets, "bucket", how).drop("bucket")
-                 for how in ("left_semi", "left_anti"))
-
-
 def repeated_words(numbered: DataFrame) -> DataFrame:
     """``row, cuts``: ranges (begin, end) of words in later places of a window of 50 words.
 
