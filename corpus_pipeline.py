@@ -14,15 +14,16 @@ from fundspark.llm.line_windows import without_repeated_passages
 from fundspark.llm.mixing import mixed_documents
 from fundspark.llm.near_duplicates import near_duplicate_classes
 from fundspark.llm.packing import default_tokenizer, packed_sequences
-from fundspark.llm.store import stored, with_ids
+from fundspark.llm.store import keyed, stored
 from fundspark.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is certain enough; the others go. Those without a doc_id get one."""
-    docs = with_ids(docs)
-    found = identify(document_records(docs), fit_text_model(docs))
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = keyed(docs)
+    records = document_records(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source"))
+    known = identify(records, fit_text_model(docs)).where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(known, "row", "left_semi").select("doc.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +36,9 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    docs = with_ids(docs)
-    first = near_duplicate_classes(docs).where("not is_copy").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = keyed(docs)
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return rows.join(classes.where("not is_copy").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
