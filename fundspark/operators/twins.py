@@ -16,6 +16,14 @@ TWIN_SCHEMA = ("category string, fund_id long, series string, annual_cost double
                "days long, tracking_error double, saving double")
 
 
+def yearly_growths(growths: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key with its ``days`` and ``growths`` as arrays, for growths within one year."""
+    # By day, so that equal growths are summed in one order and ties stay ties.
+    by_day = F.array_sort(F.collect_list(F.struct(F.unix_date("as_of").alias("day"), "growth")))
+    return (growths.where("growth is not null").groupBy(*keys).agg(by_day.alias("by_day"))
+            .select(*keys, F.col("by_day.day").alias("days"), F.col("by_day.growth").alias("growths")))
+
+
 def growth_matrix(days: pd.Series, growths: pd.Series) -> np.ndarray:
     """One row per series and one column per day, NaN where a series has no growth."""
     lengths = [0 if d is None else len(d) for d in days]
@@ -57,10 +65,6 @@ def cheaper_twins(growths: DataFrame, costs: DataFrame, members: DataFrame, min_
     candidates; without any the twin is null. The growths of a series shrink to one row before the
     members of a category meet, so a task holds at most a year of numbers per listed series.
     """
-    # By day, so that equal growths are summed in one order and ties stay ties.
-    by_day = F.array_sort(F.collect_list(F.struct(F.unix_date("as_of").alias("day"), "growth")))
-    yearly = (growths.where("growth is not null").groupBy(*SERIES).agg(by_day.alias("by_day"))
-              .select(*SERIES, F.col("by_day.day").alias("days"), F.col("by_day.growth").alias("growths")))
     priced = members.join(broadcast_if_small(costs.select(*SERIES, "annual_cost")), SERIES)
-    return (priced.join(yearly, SERIES, "left").select("category", *SERIES, "annual_cost", "days", "growths")
+    return (priced.join(yearly_growths(growths, SERIES), SERIES, "left").select("category", *SERIES, "annual_cost", "days", "growths")
             .groupBy("category").applyInPandas(_category_twins(min_days), TWIN_SCHEMA))

@@ -26,7 +26,9 @@ from fundspark.operators import ledger as L
 from fundspark.operators import managers as MG
 from fundspark.operators import peers as P
 from fundspark.operators import returns as R
+from fundspark.operators import revisions as RV
 from fundspark.operators import risk as RISK
+from fundspark.operators import style as ST
 from fundspark.operators import twins as TW
 from fundspark.plans import monthly as MO
 from fundspark.plans import reports as RP
@@ -643,6 +645,27 @@ def cheaper_twins(spark: SparkSession, folder: str, input_date: str | None = Non
     return TW.cheaper_twins(RISK.one_day_growths(growths, *year), P.annual_costs(costs, *year), members, min_days)
 
 
+def style_mix(spark: SparkSession, folder: str, input_date: str | None = None) -> DataFrame:
+    """Mix of share and bond categories that each peer series behaves like."""
+    snapshot, year = current_snapshot(spark, folder), MO.year_of(_periods(spark, folder, input_date))
+    rows = CUR.current_rows(_landed(spark, folder, only=P.retail_rows(snapshot).select("fund_id", "series").distinct()))
+    growths = RISK.daily_growths(R.peso_panel(R.analysis_universe(rows), fx(spark, folder)))
+    return ST.style_mix(cut_lineage(RISK.one_day_growths(growths, *year)), snapshot, P.peer_universe(snapshot), year[1])
+
+
+def report_revisions(spark: SparkSession, folder: str, lag: int = 35) -> DataFrame:
+    """Growths and ranks of all past monthly peer reports as known ``lag`` days after each, and as known now."""
+    raw, landed = raw_lines(spark, folder), TB.read_table(spark, folder, TB.LANDED_FILES)
+    first, last = (CUR.landed_rows(raw, landed).where("fund_id is not null and series is not null")
+                   .agg(F.min("as_of"), F.max("as_of")).first())
+    peers = universe(spark, folder)
+    only = broadcast_if_small(peers.select("fund_id", "series").distinct())
+    rows = S.statement_clean(raw.join(only, ["fund_id", "series"], "left_semi"), keep=["source_file"])
+    months = RP.months_between(f"{first:%Y-%m}", f"{last:%Y-%m}") if first else []
+    anchors = C.report_anchors(spark, [m for m in map(RP.next_month, months) if C.report_date_of(m) <= last])
+    return RV.report_revisions(RV.state_growths(RV.versions(rows, landed, fx(spark, folder)), anchors, lag), peers)
+
+
 def monthly_run(spark: SparkSession, folder: str, input_date: str | None = None, store: str | None = None) -> DataFrame:
     """Load what has landed into ``store``, publish the peer reports from it and return the sheet of the house funds."""
     return MO.monthly_run(raw_lines(spark, folder), TB.read_table(spark, folder, TB.LANDED_FILES), macro(spark, folder),
