@@ -28,7 +28,7 @@ OPEN_WINDOWS = 16
 END_ID = 1
 CACHED_PARTS = 300_000
 #: Larger slices than elsewhere: the more text at once, the fewer distinct words to look up.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tasks whose last windows meet in one task of the next merge.
 MERGED_TASKS = 512

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4_000_000
+#: Workers keep most of the memory that one slice took, from task to task, so slices are small.
+SLICE_BYTES = 1_000_000
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
