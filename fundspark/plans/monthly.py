@@ -87,7 +87,7 @@ def monthly_run(raw: DataFrame, landed: DataFrame, macro: DataFrame, latest: Dat
 
     def valid(only: DataFrame) -> DataFrame:
         rows = history.join(broadcast_if_small(only), ["fund_id", "series"], "left_semi")
-        return CUR.current_rows(CUR.with_landing_times(rows, landed))
+        return CUR.current_rows(CUR.with_landing_times(rows, landed), repeats=False)     # the store holds each row once
 
     fx = M.fx_rates(publish(macro.coalesce(1), f"{store}/macro"))
     universe, members = P.peer_universe(latest), P.cost_members(latest)

@@ -46,7 +46,8 @@ def load_years(rows: DataFrame, store: str) -> DataFrame:
     its shuffle.
     """
     spark, schema = rows.sparkSession, rows.schema
-    held = read_years(spark, store, schema, _years(rows)).withColumn("held", F.lit(True))
+    touched = _years(rows) if year_folders(spark, store) else []
+    held = read_years(spark, store, schema, touched).withColumn("held", F.lit(True))
     fresh = cut_lineage(rows.withColumn("held", F.lit(False)).unionByName(held)
                         .groupBy(*rows.columns).agg(F.max("held").alias("held")).where("not held").drop("held"))
     changed = _years(fresh)

@@ -44,6 +44,15 @@ def test_a_stopped_load_leaves_all_years_as_they_were(spark, scratch, monkeypatc
     assert Y.year_folders(spark, scratch) == folders
 
 
+def test_a_first_load_lists_only_the_years_of_new_rows(spark, scratch, monkeypatch):
+    listed, years = [], Y._years
+    monkeypatch.setattr(Y, "_years", lambda df: listed.append(years(df)) or listed[-1])
+    Y.load_years(rows(spark, (1, "2023-12-31", 1.0)), scratch)
+    assert listed == [[2023]]
+    Y.load_years(rows(spark, (1, "2023-12-31", 1.0)), scratch)
+    assert listed[1:] == [[2023], []]
+
+
 def test_nothing_loaded_gives_an_empty_history(spark, scratch):
     assert Y.load_years(rows(spark), scratch).count() == 0
 
